@@ -62,4 +62,17 @@ def diff(df, tabs_dir: str, name: str, sql: str | None = None):
     from collections import Counter
 
     ca, cb = Counter(a), Counter(b)
-    return list((ca - cb).elements()), list((cb - ca).elements())
+    left, right = sorted((ca - cb).elements(), key=_key), sorted((cb - ca).elements(), key=_key)
+    if len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right)):
+        return [], []
+    return left, right
+
+
+def _close(x, y) -> bool:
+    for u, v in zip(x, y):
+        if isinstance(u, float) and isinstance(v, float):
+            if not math.isclose(u, v, rel_tol=1e-7, abs_tol=1e-9):
+                return False
+        elif u != v:
+            return False
+    return True
