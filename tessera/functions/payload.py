@@ -3,15 +3,13 @@
 A rejected row is stored as one JSON object with explicit nulls, dates as
 yyyy-MM-dd and decimals as numbers. Payloads written by other runs may differ in
 key order, spacing or number format, so comparisons go through a canonical form:
-the payload parsed with its table's typed schema and written again in schema order.
+the payload parsed as a variant, which orders keys and normalizes numbers.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 from tessera import schemas as S
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
@@ -25,23 +23,13 @@ def row_json(columns: list[Column | str]) -> Column:
     return F.to_json(F.struct(*cols), JSON_OPTIONS)
 
 
-def payload_schema(table: S.Table) -> T.StructType:
-    """Typed schema of a payload: the table's columns plus its parent date, if any."""
-    fields = list(table.schema.fields)
-    if table.name in PARENT_DATE:
-        fields.append(T.StructField(PARENT_DATE[table.name], T.DateType(), True))
-    return T.StructType(fields)
-
+def canonical_payload(row_data: Column | str) -> Column:
+    """One text per JSON value: keys sorted, numbers normalized, layout ignored.
 
-def canonical_payload(table_name: Column | str, row_data: Column | str) -> Column:
-    """One text per JSON value: equal payloads give equal text whatever their layout."""
-    tn = F.col(table_name) if isinstance(table_name, str) else table_name
+    Text that is not JSON is kept as it is, so it still equals only itself.
+    """
     rd = F.col(row_data) if isinstance(row_data, str) else row_data
-    out = None
-    for table in S.ALL_TABLES:
-        parsed = F.to_json(F.from_json(rd, payload_schema(table)), JSON_OPTIONS)
-        out = F.when(tn == table.name, parsed) if out is None else out.when(tn == table.name, parsed)
-    return out.otherwise(rd)
+    return F.coalesce(F.to_json(F.try_parse_json(rd)), rd)
 
 
 def payload_key(table_name: Column | str, row_data: Column | str) -> Column:

@@ -305,3 +305,30 @@ def order_kpis_cube(customers: DataFrame, orders: DataFrame, products: DataFrame
         .withColumn("avg_order_amount", mean_of(F.col("revenue"), F.col("orders")))
         .select(*keys, *[f"all_{k}" for k in keys], "orders", "active_customers", "revenue", "avg_order_amount")
     )
+
+
+def approx_active_customers_by_month(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Exact order counts and HyperLogLog++ distinct customers per order month."""
+    return (
+        orders.where(F.col("order_date").isNotNull())
+        .groupBy(month_start("order_date").alias("month"))
+        .agg(_n().alias("orders"), F.approx_count_distinct("customer_id", rsd).alias("active_customers"))
+    )
+
+
+AMOUNT_PROBS = (0.5, 0.9, 0.99)
+
+
+def approx_order_amount_quantiles(orders: DataFrame, probs: tuple[float, ...] = AMOUNT_PROBS,
+                                  accuracy: int = 10_000) -> DataFrame:
+    """Quantile sketches of order amounts, overall ('*') and per payment type, in one rollup."""
+    arr = F.array(*[F.lit(p) for p in probs])
+    grouped = orders.rollup("payment_type").agg(
+        F.grouping("payment_type").alias("_all"),
+        _n().alias("n"),
+        F.percentile_approx("total_amount", arr, accuracy).alias("qs"),
+    )
+    label = F.when(F.col("_all") == 1, F.lit("*")).otherwise(F.col("payment_type"))
+    return grouped.select(
+        label.alias("payment_type"), "n", F.explode(F.arrays_zip(arr.alias("p"), F.col("qs").alias("value"))).alias("z")
+    ).select("payment_type", F.col("z.p").alias("p"), "n", F.col("z.value").cast(T.DecimalType(18, 2)).alias("value"))
