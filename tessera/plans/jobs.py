@@ -17,13 +17,13 @@ from tessera.operators import profile as P
 from tessera.operators.gold import CUSTOMER_AGG_SCHEMA
 from tessera.plans import layers as L
 from tessera.plans.base import raw_tabs, run_time
-from tessera.sources.store import shared_root
+from tessera.sources.store import job_root
 
 RUN_ID = "run-0001"
 
 
-def _layers(spark: SparkSession, name: str) -> L.Layers:
-    return L.Layers(spark, f"{shared_root(spark)}/tessera/{name}")
+def _layers(spark: SparkSession, name: str, tabs_dir: str) -> L.Layers:
+    return L.Layers(spark, job_root(spark, name, tabs_dir))
 
 
 def _history(spark: SparkSession, tabs_dir: str) -> DataFrame:
@@ -31,12 +31,12 @@ def _history(spark: SparkSession, tabs_dir: str) -> DataFrame:
 
 
 def bronze_load(spark: SparkSession, tabs_dir: str) -> DataFrame:
-    layers = _layers(spark, "bronze_load")
+    layers = _layers(spark, "bronze_load", tabs_dir)
     return L.load_bronze(layers, raw_tabs(spark, tabs_dir), L.new_version(RUN_ID))
 
 
 def _through_silver(spark: SparkSession, tabs_dir: str, name: str):
-    layers = _layers(spark, name)
+    layers = _layers(spark, name, tabs_dir)
     layers.audit.seed(_history(spark, tabs_dir))
     version = L.new_version(RUN_ID)
     loaded = L.load_bronze(layers, raw_tabs(spark, tabs_dir), version)
@@ -75,12 +75,12 @@ def gold_csv_roundtrip(spark: SparkSession, tabs_dir: str) -> DataFrame:
 
 
 def full_run(spark: SparkSession, tabs_dir: str) -> DataFrame:
-    return L.full_run(_layers(spark, "full_run"), tabs_dir, RUN_ID, _history(spark, tabs_dir))
+    return L.full_run(_layers(spark, "full_run", tabs_dir), tabs_dir, RUN_ID, _history(spark, tabs_dir))
 
 
 def audit_append(spark: SparkSession, tabs_dir: str) -> DataFrame:
     """The audit log after this run's rejected rows are appended to the history."""
-    layers = _layers(spark, "audit_append")
+    layers = _layers(spark, "audit_append", tabs_dir)
     layers.audit.seed(_history(spark, tabs_dir))
     from tessera.plans.base import cleaning
 

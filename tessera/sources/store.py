@@ -9,6 +9,7 @@ the same version again replaces it, so a retry is safe.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 from datetime import datetime, timezone
@@ -39,10 +40,26 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="tessera-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
+def job_root(spark: SparkSession, job: str, source: str) -> str:
+    """A folder of one job over one source under the shared root.
+
+    The source path is part of the folder name, so progress and state kept for
+    one set of input tabs are never resumed against another.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/tessera/{job}/{digest}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 class Warehouse:
     """Versioned layers of tables under one root folder."""
 
@@ -65,10 +82,9 @@ class Warehouse:
         rec.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
     def current_version(self, layer: str) -> str | None:
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
+        if not path_exists(self.spark, f"{self.root}/_commits"):
             return None
+        log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
         row = (
             log.where(F.col("layer") == layer)
             .orderBy(F.col("committed_at").desc(), F.col("version").desc())
