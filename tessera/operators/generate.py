@@ -144,7 +144,10 @@ class ShopGenerator:
         i, d = F.col("i"), self.d
         dirty = self.order_dirty(i)
         amount = F.when(dirty, d.money(i, "amount_bad", 10000, 99999)).otherwise(d.money(i, "amount", 299, 4999))
-        flag = lambda tag, p: F.when(~dirty, F.when(d.u(i, tag) < p, F.lit("1")).otherwise(F.lit("0")))
+
+        def flag(tag: str, p: float) -> Column:
+            return F.when(~dirty, F.when(d.u(i, tag) < p, F.lit("1")).otherwise(F.lit("0")))
+
         return self._rows(self.n_o).select(
             pad_id("ORD", i).alias("order_id"),
             F.when(~dirty, pad_id("CUST", self.order_customer(i))).alias("customer_id"),
