@@ -6,7 +6,7 @@ All rows are made up for the tests. Cells are text, as in the raw tabs.
 from tessera import schemas as S
 
 CUSTOMERS = [
-    ("C1", "Ana", "Lee", "a@example.com", "Harlow Bay", "2020-01-10", "30", "7", "100"),
+    ("C1", "Ana", "Lee, \"Jr\"", "a@example.com", "Harlow Bay", "2020-01-10", "30", "7", "100"),
     ("C2", "Bo", "Kim", "b@example.com", " Nesbridge\t", "2020-01-10", "0", "5", "10"),
     ("C3", "Cy", "Roe", "c@example.com", "Nesbridge", None, "100", "", ""),
     ("C4", "Di", "Fox", "d@example.com", "Harlow Bay", "1/10/2020", "", "9", "1"),
