@@ -13,8 +13,13 @@ from pyspark.sql import types as T
 
 from tessera import schemas as S
 
-# Leading or trailing Unicode white space: spaces, tabs, line breaks, no-break spaces.
-EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tabs, line breaks, spaces of every
+# width, no-break spaces and the ideographic space. Trimmed from both ends of a cell.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A number in plain or exponent form, such as 25, 25.0, -49.00, .5 or 1.2345e+03.
 NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -32,7 +37,7 @@ def _col(c: Column | str) -> Column:
 
 def trimmed(c: Column | str) -> Column:
     """The cell without surrounding white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def strip_text(c: Column | str) -> Column:
@@ -51,17 +56,26 @@ def is_number(c: Column | str) -> Column:
 
 
 def parse_date(c: Column | str) -> Column:
+    """The three layouts use different separators, so each cell is parsed once."""
     t = trimmed(c)
-    return F.coalesce(*[F.to_date(F.try_to_timestamp(t, F.lit(f))) for f in DATE_FORMATS])
+    iso, us, us_time = DATE_FORMATS
+
+    def parse(fmt: str) -> Column:
+        return F.to_date(F.try_to_timestamp(t, F.lit(fmt)))
+
+    return F.when(t.contains("-"), parse(iso)).when(t.contains(":"), parse(us_time)).otherwise(parse(us))
 
 
 def parse_decimal(c: Column | str, dtype: T.DecimalType) -> Column:
-    """Rounded half up to the type's scale; NULL when unreadable or too large."""
-    return F.when(is_number(c), trimmed(c).try_cast(dtype))
+    """Rounded half up to the type's scale; NULL when unreadable or too large.
+
+    Spark's text-to-decimal cast accepts exactly plain and exponent forms.
+    """
+    return trimmed(c).try_cast(dtype)
 
 
 def wide_number(c: Column | str) -> Column:
-    return F.when(is_number(c), trimmed(c).try_cast(_WIDE))
+    return trimmed(c).try_cast(_WIDE)
 
 
 def parse_int(c: Column | str) -> Column:
@@ -73,8 +87,7 @@ def parse_int(c: Column | str) -> Column:
 def parse_flag(c: Column | str) -> Column:
     """True for 1 as a number or 'true' in any case; otherwise false, never NULL."""
     t = trimmed(c)
-    one = F.when(is_number(c), t.try_cast(T.DoubleType()) == 1)
-    return F.coalesce(one | (F.lower(t) == "true"), F.lit(False))
+    return F.coalesce((t.try_cast(_WIDE) == 1) | (F.lower(t) == "true"), F.lit(False))
 
 
 def type_cell(column: S.Column, c: Column | str | None = None) -> Column:

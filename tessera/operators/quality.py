@@ -15,7 +15,7 @@ many partitions by a salt instead of landing together in one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -149,37 +149,54 @@ def _as_is(_name: str, df: DataFrame) -> DataFrame:
 
 
 class Cleaning:
-    """The tagged tables of one cleaning run.
+    """The tagged tables of one cleaning run, each built the first time it is needed.
 
     ``materialize`` decides how a tagged table is kept before its children use
-    it: left lazy for a query, or written to shared storage and read back in a
-    job, which cuts the lineage and lets every table feed several writes.
+    it: left lazy, checkpointed, or written to shared storage and read back in a
+    job. Either of the last two cuts the lineage, so a table that feeds several
+    children and writes is computed once.
     """
 
     def __init__(self, bronze: dict[str, DataFrame], materialize: Materialize = _as_is):
-        st = {t.name: strip_table(bronze[t.name], t) for t in S.ALL_TABLES}
-        self.tagged: dict[str, DataFrame] = {}
-        self.tagged["customers"] = materialize("customers", tag(st["customers"], S.CUSTOMERS, CUSTOMER_RULES))
-        customers = self.silver("customers")
-        orders_in = attach_parent(st["orders"], parent_lookup(customers, "customer_id", "signup_date"), "customer_id")
-        self.tagged["orders"] = materialize("orders", tag(orders_in, S.ORDERS, ORDER_RULES))
-        orders = self.silver("orders")
-        pay_in = attach_parent(st["payments"], parent_lookup(orders, "order_id", "order_date"), "order_id")
-        self.tagged["payments"] = materialize("payments", tag(pay_in, S.PAYMENTS, PAYMENT_RULES))
-        payments = self.silver("payments")
-        # Every silver payment belongs to a silver order, so one aggregation over
-        # both gives each silver order its latest payment date.
-        order_keys = orders.select("order_id", F.lit(None).cast(T.DateType()).alias("paymnt_date"))
-        paid = order_keys.unionByName(payments.select("order_id", "paymnt_date"))
-        del_in = attach_parent(st["delivery"], parent_lookup(paid, "order_id", "paymnt_date"), "order_id")
-        self.tagged["delivery"] = materialize("delivery", tag(del_in, S.DELIVERY, DELIVERY_RULES))
-        self.tagged["products"] = materialize("products", tag(st["products"], S.PRODUCTS, PRODUCT_RULES))
+        self._bronze = bronze
+        self._materialize = materialize
+        self._tagged: dict[str, DataFrame] = {}
+        self.tagged = _Tagged(self)
+
+    def _stripped(self, name: str) -> DataFrame:
+        return strip_table(self._bronze[name], S.BY_NAME[name])
+
+    def _build(self, name: str) -> DataFrame:
+        if name == "customers":
+            return tag(self._stripped("customers"), S.CUSTOMERS, CUSTOMER_RULES)
+        if name == "products":
+            return tag(self._stripped("products"), S.PRODUCTS, PRODUCT_RULES)
+        if name == "orders":
+            lookup = parent_lookup(self.silver("customers"), "customer_id", "signup_date")
+            return tag(attach_parent(self._stripped("orders"), lookup, "customer_id"), S.ORDERS, ORDER_RULES)
+        if name == "payments":
+            lookup = parent_lookup(self.silver("orders"), "order_id", "order_date")
+            return tag(attach_parent(self._stripped("payments"), lookup, "order_id"), S.PAYMENTS, PAYMENT_RULES)
+        if name == "delivery":
+            # Every silver payment belongs to a silver order, so one aggregation over
+            # both gives each silver order its latest payment date.
+            order_keys = self.silver("orders").select("order_id", F.lit(None).cast(T.DateType()).alias("paymnt_date"))
+            paid = order_keys.unionByName(self.silver("payments").select("order_id", "paymnt_date"))
+            lookup = parent_lookup(paid, "order_id", "paymnt_date")
+            return tag(attach_parent(self._stripped("delivery"), lookup, "order_id"), S.DELIVERY, DELIVERY_RULES)
+        raise KeyError(name)
+
+    def tagged_table(self, name: str) -> DataFrame:
+        if name not in self._tagged:
+            self._tagged[name] = self._materialize(name, self._build(name))
+        return self._tagged[name]
 
     def silver(self, name: str) -> DataFrame:
-        return valid(self.tagged[name], S.BY_NAME[name])
+        return valid(self.tagged_table(name), S.BY_NAME[name])
 
-    def silver_tables(self) -> dict[str, DataFrame]:
-        return {t.name: self.silver(t.name) for t in S.ALL_TABLES}
+    def silver_tables(self) -> Mapping[str, DataFrame]:
+        """The five silver tables by name; each is built only when looked up."""
+        return LazyTables([t.name for t in S.ALL_TABLES], self.silver)
 
     def _date_parents(self, name: str) -> DataFrame:
         parent = {"orders": "customers", "payments": "orders", "delivery": "payments"}[name]
@@ -193,7 +210,7 @@ class Cleaning:
         parent's date added to the payload.
         """
         table = S.BY_NAME[name]
-        rejected = self.tagged[name].where(F.col(OUTCOME) == REJECTED)
+        rejected = self.tagged_table(name).where(F.col(OUTCOME) == REJECTED)
         cols = table.names
         if name not in DATE_RULES:
             return rejected.select(F.lit(name).alias("table_name"), F.col(REASON).alias("reason"),
@@ -227,7 +244,7 @@ class Cleaning:
     def counts(self) -> DataFrame:
         """rows_in, rows_valid, rows_rejected, rows_dropped per table."""
         frames = [
-            self.tagged[t.name].select(F.lit(t.name).alias("table_name"), OUTCOME) for t in S.ALL_TABLES
+            self.tagged_table(t.name).select(F.lit(t.name).alias("table_name"), OUTCOME) for t in S.ALL_TABLES
         ]
         return (
             union_all(frames)
@@ -241,6 +258,43 @@ class Cleaning:
         )
 
 
+class LazyTables(Mapping):
+    """A read-only mapping whose values are produced on first lookup and kept."""
+
+    def __init__(self, names: list[str], make: Callable[[str], DataFrame]):
+        self._names, self._make, self._made = list(names), make, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._made:
+            self._made[name] = self._make(name)
+        return self._made[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+class _Tagged:
+    """Read access to the tagged tables by name, building each on first use."""
+
+    def __init__(self, cleaning: Cleaning):
+        self._cleaning = cleaning
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._cleaning.tagged_table(name)
+
+
+def checkpointed(name: str, df: DataFrame) -> DataFrame:
+    """Keeps a tagged table in the shared folder, computed once."""
+    from tessera.sources.store import materialized
+
+    return materialized(df, f"tagged_{name}")
+
+
 def rejection_summary(rejected_rows: DataFrame) -> DataFrame:
     """Audit rows and distinct rejected keys per table and reason."""
     return rejected_rows.groupBy("table_name", "reason").agg(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera import schemas as S
 from tessera.operators import bronze as B
 from tessera.operators import gold as G
-from tessera.operators.quality import Cleaning
+from tessera.operators.quality import Cleaning, checkpointed
+from tessera.sources.store import shared_root
 from tessera.sources.tabs import read_tab
 
 
@@ -22,7 +23,10 @@ def bronze_tables(spark: SparkSession, tabs_dir: str) -> dict[str, DataFrame]:
 
 
 def cleaning(spark: SparkSession, tabs_dir: str) -> Cleaning:
-    return Cleaning(bronze_tables(spark, tabs_dir))
+    """The cleaning of the tabs in ``tabs_dir``; each tagged table is checkpointed
+    to the shared folder the first time a query needs it."""
+    shared_root(spark)
+    return Cleaning(bronze_tables(spark, tabs_dir), checkpointed)
 
 
 def silver_tables(spark: SparkSession, tabs_dir: str) -> dict[str, DataFrame]:

@@ -113,7 +113,7 @@ def gold_eda_report(spark: SparkSession, tabs_dir: str) -> DataFrame:
     layers, version, *_ = _through_silver(spark, tabs_dir, "gold_eda_report")
     L.build_gold(layers, version).collect()
     L.export_gold(layers).collect()
-    tables = {name: L.read_export(layers, name).checkpoint(eager=True) for name in ("customer_agg", "product_agg")}
+    tables = {name: L.read_export(layers, name) for name in ("customer_agg", "product_agg")}
     keys = {"customer_agg": "customer_id", "product_agg": "product_id"}
 
     def rows(section, df, column, item, value, detail=None):

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import profile as P
 from tessera.operators.gold import GOLD_KEYS
 from tessera.plans.base import gold_tables as _gold_plans
-from tessera.sources.store import shared_root
+from tessera.sources.store import materialized
 
 
 def gold_tables(spark: SparkSession, tabs_dir: str) -> dict[str, DataFrame]:
-    """The gold tables, checkpointed to the shared folder so that every profiling
+    """The gold tables, written once to the shared folder so that every profiling
     pass reads them back instead of recomputing the cleaning lineage."""
-    shared_root(spark)
-    return {name: df.checkpoint(eager=True) for name, df in _gold_plans(spark, tabs_dir).items()}
+    return {name: materialized(df, name) for name, df in _gold_plans(spark, tabs_dir).items()}
 
 
 def profile_info(spark: SparkSession, tabs_dir: str) -> DataFrame:

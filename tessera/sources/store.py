@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,18 @@ def job_root(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_root(spark)}/tessera/{job}/{digest}"
 
 
+def materialized(df: DataFrame, label: str = "table") -> DataFrame:
+    """Writes ``df`` once as Parquet under the shared folder and reads it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan only once and
+    keeps the data columnar, so later scans prune columns and push filters.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/tessera/materialized/{uuid.uuid4().hex}/{label}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the file system that holds it."""
     jvm = spark.sparkContext._jvm
