@@ -71,11 +71,16 @@ def _cell_violations(table: S.Table) -> list[Column]:
     return found
 
 
-def violations(raw: DataFrame, table: S.Table) -> DataFrame:
-    """One row per raw cell that breaks a width, precision or integer rule."""
+def violations(raw: DataFrame, table: S.Table, distinct: bool = True) -> DataFrame:
+    """One row per raw cell that breaks a width, precision or integer rule.
+
+    With ``distinct=False`` repeated raw rows are not collapsed first, which
+    saves a shuffle when only the existence of a violation matters.
+    """
     cells = F.filter(F.array(*_cell_violations(table)), lambda v: v.isNotNull())
+    rows = distinct_rows(raw, table) if distinct else raw.select(*table.names)
     return (
-        distinct_rows(raw, table)
+        rows
         .select(strip_text(table.key).alias("row_key"), F.explode(cells).alias("v"))
         .select(
             F.lit(table.name).alias("table_name"),
