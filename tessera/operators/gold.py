@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera import schemas as S
+from tessera.operators.joins import attach_metrics
 
 REVENUE = T.DecimalType(28, 2)
 CUSTOMER_FILL = ("age", "customer_satisfaction_score", "loyalty_points")
@@ -93,8 +94,7 @@ def customer_measures(orders: DataFrame, payments: DataFrame, delivery: DataFram
 
 def customer_agg(customers: DataFrame, orders: DataFrame, payments: DataFrame, delivery: DataFrame) -> DataFrame:
     """One row per silver customer, numeric gaps filled with 0 (dates and text stay NULL)."""
-    m = customer_measures(orders, payments, delivery)
-    joined = customers.join(m, "customer_id", "left")
+    joined = attach_metrics(customers, customer_measures(orders, payments, delivery), "customer_id")
     cols = []
     for c in S.CUSTOMERS.columns:
         if c.name in CUSTOMER_FILL:
@@ -129,7 +129,7 @@ def sales_with_catalog(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_agg(products: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per silver product with its order count and revenue, 0 when unsold."""
-    return products.join(sales_per_product(orders), "product_id", "left").select(
+    return attach_metrics(products, sales_per_product(orders), "product_id").select(
         *S.PRODUCTS.names,
         F.coalesce("total_sold", F.lit(0)).cast("long").alias("total_sold"),
         F.coalesce("total_revenue", F.lit(0).cast(REVENUE)).cast(REVENUE).alias("total_revenue"),

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from tessera import schemas as S
 from tessera.functions.payload import PARENT_DATE, payload_key, row_json
 from tessera.operators.bronze import strip_table, union_all
+from tessera.operators.joins import chronology_violations
 
 DROPPED = "(removed without audit)"
 REASON, OUTCOME = "_reason", "outcome"
@@ -141,6 +142,12 @@ def valid(tagged: DataFrame, table: S.Table) -> DataFrame:
     return tagged.where(F.col(OUTCOME) == VALID).select(*table.names)
 
 
+def drop_blank_rows(df: DataFrame) -> DataFrame:
+    """Drops rows in which every column is NULL. After the key rules no such row is
+    left in silver, since its NULL key was rejected first."""
+    return df.dropna(how="all")
+
+
 Materialize = Callable[[str, DataFrame], DataFrame]
 
 
@@ -221,10 +228,8 @@ class Cleaning:
             F.lit(name).alias("table_name"), F.col(REASON).alias("reason"), row_json(cols).alias("row_data")
         )
         dated = (
-            rejected.where(F.col(REASON) == date_reason)
-            .select(*cols)
-            .join(self._date_parents(name), key)
-            .where(F.col(child_date) < F.col(pdate))
+            chronology_violations(rejected.where(F.col(REASON) == date_reason).select(*cols),
+                                  self._date_parents(name), key, child_date, pdate)
             .select(F.lit(name).alias("table_name"), F.lit(date_reason).alias("reason"),
                     row_json(cols + [pdate]).alias("row_data"))
         )

@@ -94,6 +94,12 @@ class Warehouse:
         rec = self.spark.createDataFrame([(layer, version, now)], _COMMIT_SCHEMA)
         rec.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
+    def reset(self, layer: str, version: str, schemas: dict[str, T.StructType]) -> None:
+        """Publishes a version of ``layer`` holding only empty tables of the given schemas."""
+        for name, schema in schemas.items():
+            self.write(layer, version, name, self.spark.createDataFrame([], schema))
+        self.commit(layer, version)
+
     def current_version(self, layer: str) -> str | None:
         if not path_exists(self.spark, f"{self.root}/_commits"):
             return None
