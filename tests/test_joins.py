@@ -22,7 +22,8 @@ def test_chronology_violations_one_row_per_later_parent(spark):
 def test_lookup_and_attach_keep_unmatched_rows(spark):
     dim = spark.createDataFrame([("a",), ("b",)], "k string")
     metrics = spark.createDataFrame([("a", 5)], "k string, n int")
-    assert sorted((r.k, r.n) for r in J.attach_metrics(dim, metrics, "k").collect(), key=str) == [("a", 5), ("b", None)]
+    got = sorted(((r.k, r.n) for r in J.attach_metrics(dim, metrics, "k").collect()), key=str)
+    assert got == [("a", 5), ("b", None)]
     assert J.lookup_join(dim, metrics, "k", ["n"]).count() == 2
 
 
