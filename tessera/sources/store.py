@@ -47,11 +47,14 @@ def shared_root(spark: SparkSession) -> str:
 def job_root(spark: SparkSession, job: str, source: str) -> str:
     """A folder of one job over one source under the shared root.
 
-    The source path is part of the folder name, so progress and state kept for
-    one set of input tabs are never resumed against another.
+    The source path and the library version are part of the folder name, so
+    progress and state kept for one set of input tabs, or by a release with
+    another state layout, are never resumed against another.
     """
+    from tessera import __version__
+
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/tessera/{job}/{digest}"
+    return f"{shared_root(spark)}/tessera/{__version__}/{job}/{digest}"
 
 
 def materialized(df: DataFrame, label: str = "table") -> DataFrame:
