@@ -95,14 +95,13 @@ def violations(raw: DataFrame, table: S.Table, distinct: bool = True) -> DataFra
 def key_duplicates(raw: DataFrame, table: S.Table) -> DataFrame:
     """Trimmed keys carried by two or more distinct raw rows.
 
-    Partitioning once by the trimmed key lets both the row de-duplication and the
-    per-key count run without a second shuffle.
+    Rows are de-duplicated by their whole content, which spreads even a key held
+    by a large share of the rows over many tasks; the per-key count then
+    aggregates map-side before its shuffle.
     """
     keyed = raw.select(*table.names).withColumn("key_value", strip_text(table.key)).where(F.col("key_value").isNotNull())
-    keyed = keyed.repartition("key_value")
     return (
-        keyed.select("key_value", *table.names)
-        .distinct()
+        keyed.distinct()
         .groupBy("key_value")
         .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") >= 2)
