@@ -71,6 +71,11 @@ def _cell_violations(table: S.Table) -> list[Column]:
     return found
 
 
+def violation_count(table: S.Table) -> Column:
+    """Number of rule-breaking cells in a raw row."""
+    return F.size(F.filter(F.array(*_cell_violations(table)), lambda v: v.isNotNull()))
+
+
 def violations(raw: DataFrame, table: S.Table, distinct: bool = True) -> DataFrame:
     """One row per raw cell that breaks a width, precision or integer rule.
 
