@@ -20,22 +20,24 @@ from tessera import schemas as S
 START = date(2015, 1, 1)
 _SCALE = 2**53
 
-# Value lists of the generated shop: first names, last names, cities, mail domains.
-FIRST_NAMES = ["Aarav", "Diya", "Kabir", "Meera", "Rohan", "Anaya", "Vihaan", "Isha", "Arjun", "Sara"]
-LAST_NAMES = ["Sharma", "Verma", "Iyer", "Reddy", "Nair", "Gupta", "Khan", "Das", "Mehta", "Joshi"]
-CITIES = ["Mumbai", "Delhi", "Bengaluru", "Chennai", "Kolkata", "Pune", "Hyderabad", "Jaipur", "Lucknow", "Ahmedabad"]
+# Value lists of the generated shop, all invented: first names, last names, cities, mail domains.
+FIRST_NAMES = ["Arlo", "Bexa", "Corin", "Dalia", "Eshan", "Fenna", "Galen", "Hesper", "Ivo", "Jory"]
+LAST_NAMES = ["Ashvale", "Brindle", "Corrow", "Dunmere", "Elsworth", "Farrow", "Glenning", "Hollis", "Ivers", "Jessop"]
+CITIES = ["Amberlow", "Brightmoor", "Caskhaven", "Dovecrest", "Elmsford", "Fallowmere", "Greywick", "Halberton",
+          "Ironvale", "Juniper Cove"]
 DOMAINS = ["example.com", "example.org", "example.net"]
-# Product name parts, categories and brands.
+# Product name parts, categories and brands (brands invented).
 ADJECTIVES = ["Classic", "Urban", "Coastal", "Velvet", "Summit", "Breeze", "Ember", "Nomad"]
-NOUNS = ["Kurta", "Jacket", "Sneaker", "Tote", "Watch", "Saree", "Hoodie", "Jeans", "Scarf", "Loafer"]
+NOUNS = ["Tunic", "Jacket", "Sneaker", "Tote", "Watch", "Wrap", "Hoodie", "Jeans", "Scarf", "Loafer"]
 CATEGORIES = ["Topwear", "Bottomwear", "Footwear", "Ethnic Wear", "Accessories", "Watches", "Bags", "Innerwear",
               "Sportswear", "Eyewear"]
-BRANDS = ["Roadster", "Wrogn", "Libas", "Puma", "Nike", "Fossil", "Titan", "Biba", "Levis", "HRX"]
+BRANDS = ["Aldervane", "Brackwell", "Corvisa", "Dunlow", "Esterly", "Fernhold", "Gallowmark", "Hartwynn", "Ismera",
+          "Junebrook"]
 # Order, payment and delivery vocabularies.
 PAYMENT_TYPES = ["Credit Card", "Debit Card", "UPI", "Net Banking", "Cash"]
 ORDER_STATUSES = ["Delivered", "Pending", "Cancelled"]
 PAYMENT_STATUSES = ["Success", "Failed", "Pending"]
-PARTNERS = ["Delhivery", "Ekart", "Blue Dart", "Xpressbees"]
+PARTNERS = ["Swiftline", "Parcelnest", "Courierly", "Boxroute"]
 DELIVERY_STATUSES = ["Delivered", "In Transit", "Delayed", "Returned"]
 FEEDBACK = ["Good", "Average", "Poor", "Excellent"]
 
