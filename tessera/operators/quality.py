@@ -293,11 +293,15 @@ class _Tagged:
         return self._cleaning.tagged_table(name)
 
 
+# Tagged tables that later tables are checked against; the others feed one output only.
+PARENT_TABLES = ("customers", "orders", "payments")
+
+
 def checkpointed(name: str, df: DataFrame) -> DataFrame:
-    """Keeps a tagged table in the shared folder, computed once."""
+    """Keeps a parent's tagged table in the shared folder, computed once; leaves stay lazy."""
     from tessera.sources.store import materialized
 
-    return materialized(df, f"tagged_{name}")
+    return materialized(df, f"tagged_{name}") if name in PARENT_TABLES else df
 
 
 def rejection_summary(rejected_rows: DataFrame) -> DataFrame:
