@@ -127,3 +127,19 @@ def quarantine_counts_by_day(log: DataFrame) -> DataFrame:
                  "table_name", "reason")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def rejection_trend(log: DataFrame, gap_seconds: int = RUN_GAP_SECONDS) -> DataFrame:
+    """Rejected rows per recovered run, table and reason, with the change since the
+    previous run that logged the same table and reason (NULL for its first run).
+
+    A growing number is a sheet problem getting worse. The window runs per
+    (table_name, reason) over one row per run.
+    """
+    per_run = quarantine_runs(log, gap_seconds).select("run_start", "table_name", "reason", "rows")
+    order = Window.partitionBy("table_name", "reason").orderBy("run_start")
+    return per_run.select(
+        "run_start", "table_name", "reason", "rows",
+        F.lag("run_start").over(order).alias("previous_run"),
+        (F.col("rows") - F.lag("rows").over(order)).alias("change"),
+    )

@@ -19,6 +19,10 @@ def quarantine_runs(spark: SparkSession, tabs_dir: str) -> DataFrame:
     return A.quarantine_runs(quarantine_log(spark, tabs_dir))
 
 
+def rejection_trend(spark: SparkSession, tabs_dir: str) -> DataFrame:
+    return A.rejection_trend(quarantine_log(spark, tabs_dir))
+
+
 def recurring_rejections(spark: SparkSession, tabs_dir: str) -> DataFrame:
     return A.recurring_rejections(quarantine_log(spark, tabs_dir))
 
