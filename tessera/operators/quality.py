@@ -33,8 +33,9 @@ REASON, OUTCOME = "_reason", "outcome"
 VALID, REJECTED, DROP = "valid", "rejected", "dropped"
 PARENT_FOUND, PARENT_DATE_COL = "_parent_found", "_parent_date"
 
-# Salt buckets for rows whose foreign key is NULL.
+# Salt buckets for rows whose foreign key is NULL, and for rows of a hot foreign key.
 NULL_KEY_SALT = 64
+HOT_KEY_SALT = 32
 
 
 @dataclass(frozen=True)
@@ -105,6 +106,11 @@ DATE_RULES = {
 PARENT_KEY = {"orders": "customer_id", "payments": "order_id", "delivery": "order_id"}
 
 
+def hot_foreign_keys(raw: dict[str, DataFrame]) -> dict[str, list[str]]:
+    """Hot foreign keys of each child tab, found from a sample of its raw key column."""
+    return {name: hot_keys(raw[name], key) for name, key in PARENT_KEY.items()}
+
+
 def first_failure(rules: tuple[Rule, ...]) -> Column:
     """The reason of the first failing rule, DROPPED for a silent removal, else NULL."""
     expr = None
@@ -129,15 +135,48 @@ def parent_lookup(rows: DataFrame, key: str, date: str | None) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(d.cast(T.DateType()).alias(PARENT_DATE_COL))
 
 
-def attach_parent(child: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left join of the child to a one-row-per-key lookup, NULL keys salted apart."""
+def attach_parent(child: DataFrame, lookup: DataFrame, key: str, hot: list[str] | None = None) -> DataFrame:
+    """Left join of the child to a one-row-per-key lookup.
+
+    NULL keys cannot match, so their rows are spread over salt buckets. Rows of
+    a hot key (one that holds a large share of the child) are spread over salts
+    as well, and that key's single lookup row is repeated once per salt, so no
+    task receives the whole group.
+    """
     cols = child.columns
-    salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*cols), F.lit(NULL_KEY_SALT))).otherwise(F.lit(0))
-    left = child.withColumn("_salt", salt.cast("int"))
-    right = lookup.withColumn("_salt", F.lit(0)).withColumn(PARENT_FOUND, F.lit(True))
+    spread = F.xxhash64(*cols)
+    hot = sorted(set(hot or []))
+    salt = F.when(F.col(key).isNull(), F.pmod(spread, F.lit(NULL_KEY_SALT)))
+    if hot:
+        salt = salt.when(F.col(key).isin(hot), F.pmod(spread, F.lit(HOT_KEY_SALT)))
+    left = child.withColumn("_salt", salt.otherwise(F.lit(0)).cast("int"))
+    salts = F.array(F.lit(0))
+    if hot:
+        salts = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(HOT_KEY_SALT - 1))).otherwise(salts)
+    right = lookup.withColumn("_salt", F.explode(salts)).withColumn("_salt", F.col("_salt").cast("int"))
+    right = right.withColumn(PARENT_FOUND, F.lit(True))
     return left.join(right, [key, "_salt"], "left").drop("_salt")
 
 
+def hot_keys(raw: DataFrame, column: str, share: float = 0.01, fraction: float = 0.01, seed: int = 17,
+             most: int = 100) -> list[str]:
+    """Keys holding at least ``share`` of a sample of the raw tab; at most ``most`` keys.
+
+    Only the key column is scanned, and only a sample of it is counted, so the
+    cost is a fraction of one pass; the list is bounded by ``most``.
+    """
+    from tessera.functions.cells import strip_text
+
+    sampled = raw.select(strip_text(column).alias("k")).sample(fraction=fraction, seed=seed)
+    top = (sampled.where(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.col("n").desc()).limit(most).collect())
+    total = sum(r.n for r in top)
+    if total == 0:
+        return []
+    seen = sampled.count()
+    return [r.k for r in top if r.n >= max(5, share * seen)]
+
+
 def valid(tagged: DataFrame, table: S.Table) -> DataFrame:
     return tagged.where(F.col(OUTCOME) == VALID).select(*table.names)
 
@@ -164,9 +203,11 @@ class Cleaning:
     children and writes is computed once.
     """
 
-    def __init__(self, bronze: dict[str, DataFrame], materialize: Materialize = _as_is):
+    def __init__(self, bronze: dict[str, DataFrame], materialize: Materialize = _as_is,
+                 hot: dict[str, list[str]] | None = None):
         self._bronze = bronze
         self._materialize = materialize
+        self._hot = hot or {}
         self._tagged: dict[str, DataFrame] = {}
         self.tagged = _Tagged(self)
 
@@ -180,17 +221,20 @@ class Cleaning:
             return tag(self._stripped("products"), S.PRODUCTS, PRODUCT_RULES)
         if name == "orders":
             lookup = parent_lookup(self.silver("customers"), "customer_id", "signup_date")
-            return tag(attach_parent(self._stripped("orders"), lookup, "customer_id"), S.ORDERS, ORDER_RULES)
+            child = attach_parent(self._stripped("orders"), lookup, "customer_id", self._hot.get("orders"))
+            return tag(child, S.ORDERS, ORDER_RULES)
         if name == "payments":
             lookup = parent_lookup(self.silver("orders"), "order_id", "order_date")
-            return tag(attach_parent(self._stripped("payments"), lookup, "order_id"), S.PAYMENTS, PAYMENT_RULES)
+            child = attach_parent(self._stripped("payments"), lookup, "order_id", self._hot.get("payments"))
+            return tag(child, S.PAYMENTS, PAYMENT_RULES)
         if name == "delivery":
             # Every silver payment belongs to a silver order, so one aggregation over
             # both gives each silver order its latest payment date.
             order_keys = self.silver("orders").select("order_id", F.lit(None).cast(T.DateType()).alias("paymnt_date"))
             paid = order_keys.unionByName(self.silver("payments").select("order_id", "paymnt_date"))
             lookup = parent_lookup(paid, "order_id", "paymnt_date")
-            return tag(attach_parent(self._stripped("delivery"), lookup, "order_id"), S.DELIVERY, DELIVERY_RULES)
+            child = attach_parent(self._stripped("delivery"), lookup, "order_id", self._hot.get("delivery"))
+            return tag(child, S.DELIVERY, DELIVERY_RULES)
         raise KeyError(name)
 
     def tagged_table(self, name: str) -> DataFrame:

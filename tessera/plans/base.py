@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera import schemas as S
 from tessera.operators import bronze as B
 from tessera.operators import gold as G
-from tessera.operators.quality import Cleaning, checkpointed
+from tessera.operators.quality import Cleaning, checkpointed, hot_foreign_keys
 from tessera.sources.store import shared_root
 from tessera.sources.tabs import read_tab
 
@@ -23,10 +23,13 @@ def bronze_tables(spark: SparkSession, tabs_dir: str) -> dict[str, DataFrame]:
 
 
 def cleaning(spark: SparkSession, tabs_dir: str) -> Cleaning:
-    """The cleaning of the tabs in ``tabs_dir``; each tagged table is checkpointed
-    to the shared folder the first time a query needs it."""
+    """The cleaning of the tabs in ``tabs_dir``; each parent's tagged table is written
+    once to the shared folder the first time a query needs it, and foreign keys
+    found hot in a sample of the raw tabs are salted in the rule joins."""
     shared_root(spark)
-    return Cleaning(bronze_tables(spark, tabs_dir), checkpointed)
+    raw = raw_tabs(spark, tabs_dir)
+    bronze = {name: B.bronze_table(df, S.BY_NAME[name]) for name, df in raw.items()}
+    return Cleaning(bronze, checkpointed, hot_foreign_keys(raw))
 
 
 def silver_tables(spark: SparkSession, tabs_dir: str) -> dict[str, DataFrame]:

@@ -95,3 +95,14 @@ def test_cleaning_twice_changes_nothing(cleaned):
         assert r.rows_valid == r.rows_in and r.rows_rejected == 0 and r.rows_dropped == 0
     for name in ("customers", "orders", "delivery"):
         assert sorted(again.silver(name).collect()) == sorted(cleaned.silver(name).collect())
+
+
+def test_salting_hot_keys_changes_nothing(spark, cleaned):
+    from tessera.operators.quality import hot_keys
+
+    raw = raw_frames(spark)
+    bronze = {n: bronze_table(df, S.BY_NAME[n]) for n, df in raw.items()}
+    salted = Cleaning(bronze, hot={"orders": ["C1", "C5"], "payments": ["O1"], "delivery": ["O1", "O7"]})
+    for name in ("orders", "payments", "delivery"):
+        assert sorted(salted.tagged_table(name).collect(), key=str) == sorted(cleaned.tagged_table(name).collect(), key=str)
+    assert hot_keys(raw["orders"], "customer_id", share=0.3, fraction=1.0) == ["C1"]
