@@ -5,7 +5,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tessera.plans import audit, cleaning, dashboard, gold, profiling
+from tessera.plans import audit, cleaning, dashboard, gold
 
 
 def plan(df):
