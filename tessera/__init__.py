@@ -7,4 +7,4 @@ exported as CSV, profiled, and queried by dashboard measures. Every step is a
 Spark DataFrame plan; nothing passes whole through the driver.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
