@@ -57,9 +57,12 @@ def build(sample: list[tuple[bytes, int]], prior: float) -> LatentSpace:
     """Singular vectors of the labelled sample; ``prior`` is the share of label 1 among all labelled rows."""
     x = np.stack([term_counts(text) for text, _ in sample])
     rarity = np.log1p(len(x) / (1 + (x > 0).sum(0))).astype(np.float32)
-    values, axes = np.linalg.eigh(((x * rarity).T @ (x * rarity)).astype(np.float64))
-    axes = axes[:, np.argsort(values)[::-1][:DIMENSIONS]].astype(np.float32)
-    return LatentSpace(rarity, axes, _unit((x * rarity) @ axes), np.array([label for _, label in sample]), prior)
+    x *= rarity
+    # Subspace iteration: the leading singular vectors without the square matrix of all terms.
+    axes = np.random.default_rng(7).normal(size=(x.shape[1], min(DIMENSIONS, *x.shape))).astype(np.float32)
+    for _ in range(12):
+        axes, _ = np.linalg.qr(x.T @ (x @ axes))
+    return LatentSpace(rarity, axes, _unit(x @ axes), np.array([label for _, label in sample]), prior)
 
 
 def vote(space: LatentSpace, terms: np.ndarray, neighbours: int) -> np.ndarray:
