@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, language, neighbours, packing, page_text, personal_data, quality
+from tessera.llm import decontaminate, language, near_copies, neighbours, packing, page_text, personal_data, quality
 from tessera.llm.common import held_out
 
 
@@ -31,6 +31,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to: 85 per cent of their four-word shingles in common."""
+    return near_copies.near_copies(_table(spark, folder, "documents"), words=4, percent=85)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of training sequences of 2048 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
