@@ -6,12 +6,13 @@ hash of a range's elements is a signature that both share. Sizes are grouped int
 set signs for its own band and, if a similar set could lie there, for the next.
 
 A range without elements says nothing. Each band therefore has ``spare`` more ranges than it needs, and only sets with
-more empty ranges than that (a few in ten thousand) also share one signature of sparse sets.
+more empty ranges than that (a few in ten thousand) also share one signature of sparse sets. What a set has left to
+spare serves against common passages, which fill a few ranges of many unrelated documents: a set does without its most
+common signatures as long as they are no more than it can spare, since a similar set must share another one with it.
 
 Sets with a common signature are candidates, and only links between different components matter. Each round compares
 the members of a signature with a few of their own, first by a small parity sketch that can only underrate
-a difference, then exactly; four times as many are taken in each round, and members already in one component are
-never compared. So a thousand copies of a text cost a thousand comparisons, and no link between components is lost.
+a difference, then exactly; more are taken in each round, and members already in one component are never compared. So a thousand copies of a text cost a thousand comparisons, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from tessera.sources.store import materialized
 
 #: A text that is compared with very many others is sent to this many tasks at most.
 TASKS_PER_TEXT = 1024
+#: A signature of more documents is common.
+COMMON = 8
 
 _SETS = T.StructType(
     [
@@ -43,7 +46,7 @@ _SETS = T.StructType(
         T.StructField("sketch", T.BinaryType()),
     ]
 )
-_SIGNED = T.StructType([T.StructField("signature", T.LongType()), T.StructField("set_id", T.LongType())])
+_SIGNED = T.StructType([T.StructField(c, T.LongType()) for c in ("signature", "set_id", "room")])
 _PAIR = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 
 
@@ -58,8 +61,8 @@ def set_id(own: np.ndarray) -> int:
 
 
 def sketch(own: np.ndarray) -> bytes:
-    """Whether an odd number of elements falls on each of at least half as many bits as there are elements."""
-    bits = max(64, 1 << (len(own) // 2).bit_length())
+    """Whether an odd number of elements falls on each of at least twice as many bits as there are elements."""
+    bits = max(64, 1 << (2 * len(own)).bit_length())
     return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
@@ -95,6 +98,8 @@ def _band(number: int, low: int, high: int, percent: int) -> Band:
         return exp(min(0.0, lgamma(n + 1) - lgamma(e + 1) - lgamma(n - e + 1) + smallest * log(1 - e / n)))
 
     spare = next((s for s in range(differing + 2) if risk(s) < 1e-4), min(range(differing + 2), key=risk))
+    if differing:
+        spare += min(differing // 2 + 1, 12)
     return Band(number, low, high, smallest, differing + 1 + spare, spare)
 
 
@@ -110,18 +115,22 @@ def bands_of(size: int, percent: int) -> tuple[Band, ...]:
     return tuple(_band(*b) for b in out)
 
 
-def signatures(own: np.ndarray, percent: int) -> np.ndarray:
-    """The signatures of a set of sorted hashes."""
-    out, values = [], np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(own + np.uint64(1)))])
+def signatures(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of a set of sorted hashes, each with its band and how many of the band's the set can spare."""
+    out, rooms = [], []
+    values = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(own + np.uint64(1)))])
     for band in bands_of(len(own), percent) if len(own) else ():
         edges = np.arange(1, band.ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // band.ranges)
         cut = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
         filled = np.flatnonzero(np.diff(cut))
         label = mixed(filled.astype(np.uint64) + np.uint64(band.number << 32))
-        out.append(mixed(values[cut[filled + 1]] - values[cut[filled]] + label))
-        if band.ranges - len(filled) > band.spare:
-            out.append(mixed(np.array([(band.number << 32) + (1 << 31)], np.uint64)))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        found = mixed(values[cut[filled + 1]] - values[cut[filled]] + label)
+        room = band.spare - (band.ranges - len(filled))
+        if room < 0:
+            found = np.append(found, mixed(np.array([(band.number << 32) + (1 << 31)], np.uint64)))
+        out.append(found)
+        rooms.append(np.full(len(found), (band.number << 32) + max(room + 1, 0)))
+    return (np.concatenate(out), np.concatenate(rooms)) if out else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 def _measure(words: int):
@@ -143,14 +152,15 @@ def _sign(words: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = arrow_schema(_SIGNED)
         for batch in batches:
-            found: dict[int, np.ndarray] = {}
+            found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
             for text in utf8(batch.column("text")):
                 own = shingles(text, words)
                 if len(own) and (key := set_id(own)) not in found:
                     found[key] = signatures(own, percent)
             if found:
-                ids = np.repeat(np.array([*found], np.int64), [len(s) for s in found.values()])
-                yield batch_of(schema, [np.concatenate([*found.values()]).view(np.int64), ids])
+                signed, rooms = (np.concatenate(x) for x in zip(*found.values()))
+                ids = np.repeat(np.array([*found], np.int64), [len(x) for x, _ in found.values()])
+                yield batch_of(schema, [signed.view(np.int64), ids, rooms])
 
     return sign
 
@@ -161,13 +171,8 @@ def _may_link(percent: int):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = arrow_schema(_PAIR)
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("a", "b", "size_a", "size_b", "sketch_a", "sketch_b")))
-            kept = [
-                (a, b)
-                for a, b, m, n, x, y in rows
-                if 100 * min(m, n) >= percent * max(m, n)
-                and (100 + percent) * sketch_distance(x, y) <= (100 - percent) * (m + n)
-            ]
+            rows = zip(*(batch.column(c).to_pylist() for c in ("a", "b", "size", "sketch_a", "sketch_b")))
+            kept = [(a, b) for a, b, n, x, y in rows if (100 + percent) * sketch_distance(x, y) <= (100 - percent) * n]
             yield batch_of(schema, list(zip(*kept)) or [[], []])
 
     return check
@@ -197,10 +202,9 @@ def _link(words: int, percent: int):
 
 
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` of sets that are similar enough."""
-    known = sets.select("set_id", "n_shingles", "sketch")
+    """Those of the pairs ``a``, ``b`` of sets, with their common ``size``, that are similar enough."""
     for side in ("a", "b"):
-        pairs = pairs.join(known.toDF(side, f"size_{side}", f"sketch_{side}"), side)
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     pairs = materialized(pairs.mapInArrow(_may_link(percent), _PAIR), "pairs")
     task = F.pmod(F.xxhash64("b"), F.lit(TASKS_PER_TEXT)).alias("task")
     rows = pairs.select("a", "b", task)
@@ -210,6 +214,15 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, perc
     return ordered.select("a", "b", "text").mapInArrow(_link(words, percent), _PAIR)
 
 
+def _needed(members: DataFrame) -> DataFrame:
+    """Members without the common signatures that a set can spare in its band."""
+    is_common = F.col("n") > COMMON
+    room = F.col("room").bitwiseAND((1 << 32) - 1)
+    keeps = members.groupBy("set_id", "room").agg(F.count_if(is_common).alias("common")).where(F.col("common") >= room)
+    all_of = members.join(keeps.select("set_id", "room"), ["set_id", "room"], "left_semi").where(is_common)
+    return members.where(~is_common).unionByName(all_of).select("signature", "set_id")
+
+
 def _open_groups(members: DataFrame, component: DataFrame) -> DataFrame:
     """Members with their component, of signatures that still join different components."""
     members = members.join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -232,24 +245,27 @@ def near_copies(
     first = by_set.agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
 
     signed = docs.mapInArrow(_sign(words, percent), _SIGNED)
-    shared = signed.groupBy("signature").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).where("x != y")
-    members = materialized(signed.join(shared.select("signature"), "signature").distinct(), "members")
+    shared = signed.groupBy("signature").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"), F.count("*").alias("n"))
+    shared = shared.where("x != y").select("signature", "n")
+    members = _needed(materialized(signed.join(shared, "signature").distinct(), "members"))
+    members = materialized(members.join(first.drop("sketch"), "set_id"), "members")
     wanted = members.select("set_id").distinct().join(first, "set_id").select("set_id", F.col("first").alias("doc_id"))
     texts = materialized(docs.join(wanted, "doc_id").select("set_id", "text"), "texts")
 
-    links = members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).where("false")
-    component, taken = links.toDF("set_id", "component"), 1
+    component, taken = members.select("set_id", F.col("set_id").alias("component")).where("false"), 1
     while not (members := materialized(_open_groups(members, component), "members")).isEmpty():
+        # The first document of a group is likely the one that the others were copied from.
         slot = F.pmod(F.xxhash64("set_id", F.lit(taken)), F.lit(taken))
-        some = members.groupBy("signature", slot.alias("slot")).agg(F.min(F.struct("set_id", "component")).alias("s"))
-        some = some.select("signature", F.col("s.set_id").alias("a"), F.col("s.component").alias("of_a"))
-        pairs = members.join(some, "signature").where(F.col("component") != F.col("of_a"))
-        pairs = pairs.select("a", F.col("set_id").alias("b")).distinct()
-        links = materialized(links.unionByName(_links(pairs, first, texts, words, percent)), "links")
+        some = members.groupBy("signature", slot.alias("slot")).agg(F.min(F.struct("first", "set_id", "n_shingles", "component")).alias("s"))
+        some = some.select("signature", F.col("s.set_id").alias("a"), F.col("s.n_shingles").alias("n"), F.col("s.component").alias("of_a"))
+        alike = 100 * F.least("n", "n_shingles") >= percent * F.greatest("n", "n_shingles")
+        pairs = members.join(some, "signature").where((F.col("component") != F.col("of_a")) & alike)
+        pairs = pairs.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"), (F.col("n") + F.col("n_shingles")).alias("size")).distinct()
+        links = component.toDF("a", "b").unionByName(_links(pairs, first, texts, words, percent))
         component = components(links).toDF("set_id", "component")
         # Whoever was compared with all others of a signature is done there.
         members = members.drop("component").join(some.select("signature", F.col("a").alias("set_id")), ["signature", "set_id"], "left_anti")
-        taken *= 4
+        taken *= 64
 
     smallest = first.join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     root = smallest.groupBy("component").agg(F.min("first").alias("component_id"))
