@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, language, near_copies, neighbours, packing, page_text, personal_data, quality
+from tessera.llm import decontaminate, language, near_copies, neighbours, packing, page_text, personal_data, quality, repeated_passages
 from tessera.llm.common import held_out
 
 
@@ -88,3 +88,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined("base"), 256).alias("base_sha256"),
         joined("spans").alias("spans"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    found = repeated_passages.without_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
