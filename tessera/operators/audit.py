@@ -2,10 +2,7 @@
 and the comparison of a new run with what earlier runs logged.
 
 Payloads are compared as JSON values through their canonical form. The run
-recovery orders the whole log by time without a single-partition window: rows
-are range-partitioned by time, gaps are found inside each partition, and a
-table of one row per partition carries the last time and the run count across
-partition borders.
+recovery orders only the first and last time of each half hour, never the log.
 """
 
 from __future__ import annotations
@@ -19,37 +16,22 @@ from tessera.functions.payload import canonical_payload, payload_key
 RUN_GAP_SECONDS = 30 * 60
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def number_runs(log: DataFrame, gap_seconds: int = RUN_GAP_SECONDS) -> DataFrame:
-    """Adds ``run_no``: rows ordered by time; a gap over ``gap_seconds`` starts a new run."""
-    ts = F.unix_micros(F.col("created_at"))
-    rows = (
-        log.where(F.col("created_at").isNotNull())
-        .withColumn("_t", ts)
-        .repartitionByRange(_partitions(log), "_t", "id")
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    order = Window.partitionBy("_pid").orderBy("_t", "id")
-    bounds = rows.groupBy("_pid").agg(F.max("_t").alias("_last"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    carried = bounds.select("_pid", F.max("_last").over(earlier).alias("_carry"))
-    gap = gap_seconds * 1_000_000
-    flagged = (
-        rows.join(F.broadcast(carried), "_pid")
-        .withColumn("_prev", F.coalesce(F.lag("_t").over(order), F.col("_carry")))
-        .withColumn("_start", (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap)).cast("long"))
-        .withColumn("_local", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    starts = flagged.groupBy("_pid").agg(F.sum("_start").alias("_n"))
-    offsets = starts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    return (
-        flagged.join(F.broadcast(offsets), "_pid")
-        .withColumn("run_no", F.col("_off") + F.col("_local"))
-        .drop("_t", "_pid", "_carry", "_prev", "_start", "_local", "_off")
+    """Adds ``run_no``: in order of time, a gap over ``gap_seconds`` starts a new run.
+
+    Rows within one stretch of ``gap_seconds`` are always of one run, so only the first and last time of each
+    stretch are ordered: a small table, whatever the size of the log.
+    """
+    stretch = F.floor(F.unix_micros("created_at") / F.lit(gap_seconds * 1_000_000))
+    rows = log.where(F.col("created_at").isNotNull()).withColumn("_stretch", stretch)
+    stretches = rows.groupBy("_stretch").agg(
+        F.min(F.unix_micros("created_at")).alias("_first"), F.max(F.unix_micros("created_at")).alias("_last")
     )
+    order = Window.orderBy("_stretch")
+    gap = F.col("_first") - F.lag("_last").over(order)
+    starts = stretches.withColumn("_start", F.when(gap <= gap_seconds * 1_000_000, 0).otherwise(1).cast("long"))
+    numbered = starts.select("_stretch", F.sum("_start").over(order).alias("run_no"))
+    return rows.join(numbered, "_stretch").drop("_stretch")
 
 
 def quarantine_runs(log: DataFrame, gap_seconds: int = RUN_GAP_SECONDS) -> DataFrame:
