@@ -17,6 +17,9 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
 # Parent date that a date rule adds to the payload of the rows it rejects.
 PARENT_DATE = {"orders": "signup_date", "payments": "order_date", "delivery": "paymnt_date"}
 
+#: A whole number written with a fraction of zeros, as the value of a field; inside a string the quote is escaped.
+_WHOLE = r'(?<=[^\\]":)(-?[0-9]+)\.0+(?=[,}])'
+
 
 def row_json(columns: list[Column | str]) -> Column:
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
@@ -29,7 +32,7 @@ def canonical_payload(row_data: Column | str) -> Column:
     Text that is not JSON is kept as it is, so it still equals only itself.
     """
     rd = F.col(row_data) if isinstance(row_data, str) else row_data
-    return F.coalesce(F.to_json(F.try_parse_json(rd)), rd)
+    return F.coalesce(F.regexp_replace(F.to_json(F.try_parse_json(rd)), _WHOLE, "$1"), rd)
 
 
 def payload_key(table_name: Column | str, row_data: Column | str) -> Column:

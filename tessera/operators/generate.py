@@ -34,7 +34,7 @@ CATEGORIES = ["Topwear", "Bottomwear", "Footwear", "Ethnic Wear", "Accessories",
 BRANDS = ["Aldervane", "Brackwell", "Corvisa", "Dunlow", "Esterly", "Fernhold", "Gallowmark", "Hartwynn", "Ismera",
           "Junebrook"]
 # Order, payment and delivery vocabularies.
-PAYMENT_TYPES = ["Credit Card", "Debit Card", "UPI", "Net Banking", "Cash"]
+PAYMENT_TYPES = ["Card", "Wallet", "Debit Card", "Cash on Delivery", "Bank Transfer"]
 ORDER_STATUSES = ["Delivered", "Pending", "Cancelled"]
 PAYMENT_STATUSES = ["Success", "Failed", "Pending"]
 PARTNERS = ["Swiftline", "Parcelnest", "Courierly", "Boxroute"]

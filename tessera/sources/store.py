@@ -10,7 +10,6 @@ the same version again replaces it, so a retry is safe.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -126,8 +125,3 @@ class Warehouse:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(layer, version, name))
-
-
-def local_scratch(prefix: str = "tessera-") -> str:
-    """A new scratch folder for a local session (tests and command-line runs)."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR"))
