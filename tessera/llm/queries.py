@@ -9,7 +9,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, language, near_copies, neighbours, packing, page_text, personal_data, quality, repeated_passages
+from tessera.llm import (
+    decontaminate,
+    language,
+    near_copies,
+    neighbours,
+    packing,
+    page_text,
+    personal_data,
+    quality,
+    repeated_passages,
+    repeated_strings,
+)
 from tessera.llm.common import held_out
 
 
@@ -95,3 +106,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_passages.without_repeats(_table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that stand earlier in the corpus."""
+    found = repeated_strings.without_repeated_strings(_table(spark, folder, "documents"))
+    removed = F.col("n_bytes") - F.length("kept")
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, near_copies, neighbours, page_text, personal_data, repeated_passages
+from tessera.llm import decontaminate, near_copies, neighbours, page_text, personal_data, repeated_passages, repeated_strings
 
 DOCS = "doc_id long, text string, window string, set_id string"
 
@@ -86,6 +86,45 @@ def test_repeated_passages_match_a_plain_search(spark, texts):
     assert {r.doc_id: (r.n_words, r.kept) for r in found} == expected
 
 
+def without_repeated_strings_by_brute_force(rows, length):
+    seen, expected = set(), {}
+    for i, text in rows:
+        data = (text or "").encode()
+        gone = set()
+        for k in range(len(data) - length + 1):
+            if data[k : k + length] in seen:
+                gone.update(range(k, k + length))
+            seen.add(data[k : k + length])
+        expected[i] = (len(data), bytes(b for k, b in enumerate(data) if k not in gone))
+    return expected
+
+
+@pytest.mark.parametrize("bucket", [1000, 1])
+def test_repeated_strings_match_a_plain_search(spark, texts, monkeypatch, bucket):
+    monkeypatch.setattr(repeated_strings, "BUCKET", bucket)
+    odd = ["a" * 400, "ab" * 300, "é" * 130, "x" + "é" * 130, "b" * 100, "b" * 99, texts[-1][1]]
+    rows = texts + list(enumerate(odd, len(texts)))
+    found = repeated_strings.without_repeated_strings(table(spark, rows)).collect()
+    assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in found} == without_repeated_strings_by_brute_force(rows, 100)
+
+
+def test_repeated_strings_across_chunks_of_a_long_text(spark):
+    rng = random.Random(4)
+    part = "".join(rng.choices("abcdefgh ", k=3000))
+    rows = [(1, part + "".join(rng.choices("abcdefgh ", k=repeated_strings.CHUNK - 4500)) + part), (2, "z" + part)]
+    found = {r.doc_id: r for r in repeated_strings.without_repeated_strings(table(spark, rows)).collect()}
+    assert [tuple(s) for s in found[1].spans] == [(len(rows[0][1]) - 3000, len(rows[0][1]))]
+    assert bytes(found[2].kept) == b"z"
+
+
+def test_repeated_strings_of_rows_without_a_key_or_with_the_same_one(spark):
+    rng = random.Random(5)
+    one, other = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(2))
+    rows = [(None, one), (1, one), (1, one), (1, other), (2, other)]
+    found = repeated_strings.without_repeated_strings(table(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in found) == sorted([(0, one), (1, one), (1, one), (1, other), (2, "")])
+
+
 def test_benchmark_overlap_marks_the_copied_words(spark):
     item = " ".join(f"q{k}" for k in range(15))
     items = spark.createDataFrame([("a", item), ("b", "short one"), ("c", None), ("d", "!")], "item_id string, text string")
@@ -136,6 +175,7 @@ def test_empty_tables_give_empty_results(spark):
     for found in (
         near_copies.near_copies(none),
         repeated_passages.without_repeats(none),
+        repeated_strings.without_repeated_strings(none),
         decontaminate.benchmark_overlap(none, items),
         personal_data.find_personal_data(none),
     ):
