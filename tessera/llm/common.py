@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,3 +60,15 @@ def batch_of(schema: pa.Schema, columns: list) -> pa.RecordBatch:
     arrays = [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
+
+def gathered(schema: pa.Schema, parts: Iterable[tuple[np.ndarray, ...]], rows: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """Joins the columns of many small parts into batches of about ``rows`` rows, which cost far less to hand over."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= rows:
+            yield batch_of(schema, [np.concatenate(c) for c in zip(*held)])
+            held, size = [], 0
+    if held:
+        yield batch_of(schema, [np.concatenate(c) for c in zip(*held)])

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.common import arrow_schema, batch_of, text_rows, utf8
+from tessera.llm.anchors import fingerprint, running_sums, runs, unshift
+from tessera.llm.common import arrow_schema, batch_of, gathered, text_rows, utf8
 from tessera.llm.words import mixed
 from tessera.sources.store import materialized
 
@@ -33,19 +34,6 @@ from tessera.sources.store import materialized
 GRAM = 20
 #: Different runs around one anchor that are sorted in memory.
 BUCKET = 1000
-#: Long texts are read this many bytes at a time; places within a chunk fit into ``_PLACE``.
-CHUNK = 1 << 20
-_PLACE = np.uint64(CHUNK - 1)
-
-
-def _powers(base: int) -> np.ndarray:
-    powers = np.full(CHUNK + 1, base, np.uint64)
-    powers[0] = 1
-    return np.cumprod(powers)
-
-
-_BASE = 0x9E3779B97F4A7C15
-_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 _SYMBOLS = mixed(np.arange(1, 257))
 
 
@@ -61,53 +49,19 @@ _PIECES = _columns(anchor=_LONG, contexts=_LONG, doc_id=_LONG, start=_INT, piece
 _RESULT = _columns(doc_id=_LONG, n_bytes=_LONG, spans=T.ArrayType(_columns(start=_INT, stop=_INT)), kept=T.BinaryType())
 
 
-def _sums(text: np.ndarray) -> np.ndarray:
-    """Running sums from which ``_print`` takes the fingerprint of any part of the text (or of each row of texts)."""
-    sums = np.zeros((*text.shape[:-1], text.shape[-1] + 1), np.uint64)
-    np.cumsum(_SYMBOLS[text] * _UP[: text.shape[-1]], axis=-1, out=sums[..., 1:])
-    return sums
-
-
-def _print(sums: np.ndarray, start, stop) -> np.ndarray:
-    return mixed((sums[..., stop] - sums[..., start]) * _DOWN[start])
-
-
-def _smallest(x: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of every ``width`` successive values."""
-    size = 1
-    while size < width:
-        step = min(size, width - size)
-        x = np.minimum(x[:-step], x[step:])
-        size += step
-    return x
-
-
-def runs(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor, start, stop and fingerprint of each run of strings of ``length`` bytes that have one anchor."""
-    for at in range(0, len(text) - length + 1, CHUNK - length):
-        sums = _sums(text[at : at + CHUNK - 1])
-        places = np.arange(len(sums) - GRAM)
-        grams = _print(sums, places, places + GRAM)
-        anchors = _smallest((grams & ~_PLACE) | places.astype(np.uint64), length - GRAM + 1) & _PLACE
-        start = np.concatenate([[0], np.flatnonzero(np.diff(anchors)) + 1])
-        stop = np.append(start[1:], len(anchors)) + length - 1
-        yield grams[anchors[start].astype(np.int64)], start + at, stop + at, _print(sums, start, stop)
-
-
 def _bytes(text: bytes | None) -> np.ndarray:
     return np.frombuffer(text or b"", np.uint8)
 
 
 def _find_runs(length: int):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = arrow_schema(_RUNS)
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
                 if doc_id is not None:
-                    for anchor, start, stop, whole in runs(_bytes(text), length):
-                        yield batch_of(schema, [anchor.view(np.int64), np.full(len(start), doc_id), start, stop, whole.view(np.int64)])
+                    for anchor, start, stop, whole in runs(_bytes(text), length, GRAM, _SYMBOLS):
+                        yield anchor.view(np.int64), np.full(len(start), doc_id), start, stop, whole.view(np.int64)
 
-    return find
+    return lambda batches: gathered(arrow_schema(_RUNS), found(batches))
 
 
 def _rows_of(text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -122,21 +76,23 @@ def _same(text: np.ndarray, start: np.ndarray, stop: np.ndarray, known: np.ndarr
     for k in range(0, len(start), 4096):
         part = np.flatnonzero(same[k : k + 4096]) + k
         if len(part):
-            sums = _sums(_rows_of(text, start[part], stop[part]))
+            sums = running_sums(_SYMBOLS[_rows_of(text, start[part], stop[part])])
             found = mixed(sums[np.arange(len(part)), stop[part] - start[part]])
             same[part] = found.view(np.int64) == known[part]
     return same
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = arrow_schema(_PIECES)
-    for batch in batches:
-        for doc_id, text, wanted in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")), batch.column("wanted")):
-            if wanted.is_valid:
-                start, stop, known, anchor, contexts = (c.to_numpy() for c in wanted.values.flatten())
-                same = np.flatnonzero(_same(_bytes(text), start, stop, known))
-                pieces = [text[a:b] for a, b in zip(start[same].tolist(), stop[same].tolist())]
-                yield batch_of(schema, [anchor[same], contexts[same], np.full(len(same), doc_id), start[same], pieces])
+    def pieces() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            for doc_id, text, wanted in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")), batch.column("wanted")):
+                if wanted.is_valid:
+                    start, stop, known, anchor, contexts = (c.to_numpy() for c in wanted.values.flatten())
+                    same = np.flatnonzero(_same(_bytes(text), start, stop, known))
+                    cut = np.array([text[a:b] for a, b in zip(start[same].tolist(), stop[same].tolist())], object)
+                    yield anchor[same], contexts[same], np.full(len(same), doc_id), start[same], cut
+
+    return gathered(arrow_schema(_PIECES), pieces())
 
 
 def _suffixes(batch: pa.RecordBatch | pa.Table, length: int) -> tuple[np.ndarray, ...]:
@@ -144,10 +100,11 @@ def _suffixes(batch: pa.RecordBatch | pa.Table, length: int) -> tuple[np.ndarray
     pieces = batch.column("piece").to_pylist()
     sizes = np.array([len(p) for p in pieces])
     width = sizes.max()
-    sums = _sums(np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width))
+    texts = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8)
+    sums = running_sums(_SYMBOLS[texts.reshape(-1, width)])
     offsets = np.arange(width - length + 1)
     row, offset = np.nonzero(offsets + length <= sizes[:, None])
-    return sums, row, offset, _print(sums, offsets, offsets + length)[row, offset]
+    return sums, row, offset, fingerprint(sums, offsets, offsets + length)[row, offset]
 
 
 def _sort_buckets(length: int):
@@ -166,7 +123,7 @@ def _sort_buckets(length: int):
         cut = np.flatnonzero((np.diff(row) != 0) | (np.diff(offset) != 1)) + 1 if len(row) else np.zeros(0, int)
         head, tail = np.concatenate([[0], cut])[: len(row)], np.append(cut, len(row))[: len(row)] - 1
         row, begin, end = row[head], offset[head], offset[tail] + length
-        whole = mixed((sums[row, end] - sums[row, begin]) * _DOWN[begin])
+        whole = mixed((sums[row, end] - sums[row, begin]) * unshift(begin))
         return batch_of(arrow_schema(_MARKS), [doc_id[row], start[row] + begin, start[row] + end, whole.view(np.int64)])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,21 +153,29 @@ def _list_suffixes(length: int):
     return suffixes
 
 
+def _without(text: bytes, marks: pa.ListScalar) -> tuple[list[dict], bytes]:
+    """The marked spans of a text, joined where they meet, and the other bytes."""
+    if not marks.is_valid:
+        return [], text
+    data = _bytes(text)
+    start, stop, known = (c.to_numpy() for c in marks.values.flatten())
+    same = _same(data, start, stop, known)
+    change = np.zeros(len(data) + 1, np.int32)
+    np.add.at(change, start[same], 1)
+    np.add.at(change, stop[same], -1)
+    gone = np.cumsum(change) > 0
+    edges = np.flatnonzero(np.diff(gone, prepend=False)).reshape(-1, 2)
+    return [{"start": a, "stop": b} for a, b in edges.tolist()], data[~gone[:-1]].tobytes()
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = arrow_schema(_RESULT)
-    for batch in batches:
-        for doc_id, text, marks in zip(batch.column("doc_id"), utf8(batch.column("text")), batch.column("marks")):
-            text, spans, kept = _bytes(text), [], text or b""
-            if marks.is_valid:
-                start, stop, known = (c.to_numpy() for c in marks.values.flatten())
-                same = _same(text, start, stop, known)
-                change = np.zeros(len(text) + 1, np.int32)
-                np.add.at(change, start[same], 1)
-                np.add.at(change, stop[same], -1)
-                gone = np.cumsum(change) > 0
-                edges = np.flatnonzero(np.diff(gone, prepend=False)).reshape(-1, 2)
-                spans, kept = [{"start": a, "stop": b} for a, b in edges.tolist()], text[~gone[:-1]].tobytes()
-            yield batch_of(schema, [[doc_id.as_py()], [len(text)], [spans], [kept]])
+    for whole in batches:
+        for at in range(0, whole.num_rows, 1000):
+            batch = whole.slice(at, 1000)
+            texts = [text or b"" for text in utf8(batch.column("text"))]
+            spans, kept = zip(*(_without(text, marks) for text, marks in zip(texts, batch.column("marks"))))
+            yield batch_of(schema, [batch.column("doc_id"), [len(text) for text in texts], spans, kept])
 
 
 def _repeated(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, near_copies, neighbours, page_text, personal_data, repeated_passages, repeated_strings
+from tessera.llm import anchors, decontaminate, near_copies, neighbours, page_text, personal_data, repeated_passages, repeated_strings
 
 DOCS = "doc_id long, text string, window string, set_id string"
 
@@ -111,7 +111,7 @@ def test_repeated_strings_match_a_plain_search(spark, texts, monkeypatch, bucket
 def test_repeated_strings_across_chunks_of_a_long_text(spark):
     rng = random.Random(4)
     part = "".join(rng.choices("abcdefgh ", k=3000))
-    rows = [(1, part + "".join(rng.choices("abcdefgh ", k=repeated_strings.CHUNK - 4500)) + part), (2, "z" + part)]
+    rows = [(1, part + "".join(rng.choices("abcdefgh ", k=anchors.CHUNK - 4500)) + part), (2, "z" + part)]
     found = {r.doc_id: r for r in repeated_strings.without_repeated_strings(table(spark, rows)).collect()}
     assert [tuple(s) for s in found[1].spans] == [(len(rows[0][1]) - 3000, len(rows[0][1]))]
     assert bytes(found[2].kept) == b"z"
