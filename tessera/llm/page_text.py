@@ -1,11 +1,11 @@
 """The main text of web pages: the article, without the site's own template.
 
 A page's markup is read once into text blocks. Menus, footers, forms, scripts, adverts, notices and reader comments
-are left out by element name or class. If the page marks its article, the blocks in it are the text.
+are left out by element name or class. If the page marks its article, only the blocks in it go on.
 
-Pages without such a mark are judged by their site. Every element subtree gets a hash of its tags and text; Spark
-counts, per host, on how many different pages each hash occurs; subtrees that recur on many pages are the site's
-template and go, and the blocks left over are the text.
+Every element subtree around these blocks gets a hash of its tags and text; Spark counts, per host, on how many
+different pages each hash occurs. Subtrees that recur on many pages are the site's template and go, within marked
+articles too, and the blocks left over are the text.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.common import arrow_schema, batch_of, utf8
+from tessera.sources.store import materialized
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*+(?:>|\Z)", re.S
@@ -44,15 +47,17 @@ BLOCKS = {
     "li", "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
 }
 _PRIME, _ROOT = (1 << 61) - 1, 1_000_003
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
+#: A subtree's hash and the first and last block that it holds.
+_ELEMENT = T.StructType([T.StructField(name, T.LongType()) for name in ("subtree", "first", "last")])
 _PAGE = T.StructType(
     [
         T.StructField("page_id", T.LongType()),
         T.StructField("url", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("digest", T.StringType()),
+        T.StructField("content", T.LongType()),
         T.StructField("blocks", T.ArrayType(T.StringType())),
-        T.StructField("subtrees", T.ArrayType(T.ArrayType(T.LongType()))),
+        T.StructField("elements", T.ArrayType(_ELEMENT)),
     ]
 )
 
@@ -75,6 +80,7 @@ class Page:
         self.tokens: list[str] = []
         self.stack: list[tuple[str, int, bool, bool]] = []  # tag, element, left out, in the article
         self.text: list[str] = []
+        self.first = -1  # first token of the current block
         self._read(source)
 
     def _read(self, source: str) -> None:
@@ -102,6 +108,8 @@ class Page:
 
     def _say(self, text: str) -> None:
         if text and not (self.stack and self.stack[-1][2]):
+            if self.first < 0 and not text.isspace():
+                self.first = len(self.tokens)
             self.text.append(text)
             self.tokens.append(text)
 
@@ -109,8 +117,10 @@ class Page:
         words = html.unescape("".join(self.text)).split()
         if words:
             article = bool(self.stack) and self.stack[-1][3]
-            self.blocks.append((" ".join(words), article, [s[1] for s in self.stack]))
-        self.text = []
+            # An element that starts within the block and is still open doesn't hold all of it.
+            around = [s[1] for s in self.stack if self.spans[s[1]][0] < self.first]
+            self.blocks.append((" ".join(words), article, around))
+        self.text, self.first = [], -1
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -152,20 +162,39 @@ class Page:
         return {e: (sums[b] - sums[a] * pow(_ROOT, b - a, _PRIME)) % _PRIME for e, (a, b) in self.spans.items()}
 
 
+def content_key(texts: list[str], marked: bool) -> int:
+    """Equal for pages that say the same, which count as one page.
+
+    Versions of one marked article differ in a few words, and what they share is no template. Their key is therefore
+    the smallest hash of three words in a row, which articles share about as often as they share their text. Pages
+    without a mark may be mostly template, so only the same text makes them equal.
+    """
+    data = "\n".join(texts).encode("utf-8", "replace")
+    words = np.fromiter(map(zlib.crc32, data.split()), np.uint64) if marked else ()
+    if len(words) < 3:
+        return int.from_bytes(hashlib.blake2b(data, digest_size=7).digest(), "big")
+    mixed = (words[:-2] * _MIX[0] + words[1:-1] * _MIX[1] + words[2:] * _MIX[2]) * _MIX[3]
+    return int(mixed.min() >> np.uint64(1))
+
+
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = arrow_schema(_PAGE)
     for batch in batches:
-        texts, digests, blocks, subtrees = [], [], [], []
-        for source in utf8(batch.column("html")):
+        contents, blocks, elements = [], [], []
+        for i, source in enumerate(utf8(batch.column("html"))):
             page = Page((source or b"").decode("utf-8", "replace"))
-            main = [text for text, article, _ in page.blocks if article]
-            undecided = not main and bool(page.blocks)
-            texts.append(None if undecided else "\n".join(main))
-            digests.append(hashlib.blake2b(source, digest_size=16).hexdigest() if undecided else None)
-            blocks.append([text for text, _, _ in page.blocks] if undecided else None)
-            hashes = page.subtree_hashes() if undecided else {}
-            subtrees.append([[hashes[e] for e in around] for _, _, around in page.blocks] if undecided else None)
-        yield batch_of(schema, [batch.column("page_id"), batch.column("url"), texts, digests, blocks, subtrees])
+            marked = [b for b in page.blocks if b[1]]
+            main = marked or page.blocks
+            blocks.append([text for text, _, _ in main])
+            # Pages without text match nothing; different keys spread them over the tasks.
+            contents.append(content_key(blocks[-1], bool(marked)) if main else i)
+            hashes = page.subtree_hashes() if main else {}
+            held: dict[int, list[int]] = {}
+            for k, (_, _, around) in enumerate(main):
+                for e in around:
+                    held.setdefault(e, [k, k])[1] = k
+            elements.append([{"subtree": hashes[e], "first": a, "last": b} for e, (a, b) in held.items()])
+        yield batch_of(schema, [batch.column("page_id"), batch.column("url"), contents, blocks, elements])
 
 
 def main_text(
@@ -178,32 +207,33 @@ def main_text(
 ) -> DataFrame:
     """Per page: ``page_id``, ``url`` and ``text``, the blocks of the article joined by line breaks.
 
-    On pages without a marked article, a subtree is template if it occurs on at least ``min_pages`` different pages
-    of its host and on ``min_share`` of them; copies of a page count once. Null, empty and textless pages have an
-    empty text; a null address is a host of its own. Repeated pages keep their rows and other columns are ignored.
+    A subtree is template if it occurs on at least ``min_pages`` different pages of its host and on ``min_share`` of
+    them; copies of a page and versions of an article count once. Null, empty and textless pages have an empty text; a
+    null address is a host of its own. Repeated pages keep their rows and other columns are ignored.
     """
     read = pages.select(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")
     ).mapInArrow(_read_pages, _PAGE)
-    decided = read.where(F.col("text").isNotNull()).select("page_id", "url", "text")
-
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1))
-    rest = read.where(F.col("text").isNull()).withColumn("host", host)
-    elements = rest.select("host", "digest", F.explode(F.array_distinct(F.flatten("subtrees"))).alias("subtree")).distinct()
-    on_host = rest.select("host", "digest").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    # The pages are read twice, which takes less disk than keeping their text; the key is the same both times.
+    read = read.withColumn("host", host).withColumn("page", F.xxhash64("page_id", "url", "content"))
+    marks = materialized(read.where(F.size("blocks") > 0).select("page", "host", "content", "elements"), "elements")
+
+    elements = marks.select("page", "host", "content", F.inline("elements"))
+    on_host = marks.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     template = (
-        elements.groupBy("host", "subtree")
+        elements.select("host", "content", "subtree")
+        .distinct()
+        .groupBy("host", "subtree")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") >= min_pages)
         .join(on_host, "host")
         .where(F.col("n") >= min_share * F.col("pages"))
         .select("host", "subtree")
     )
-    found = elements.join(template, ["host", "subtree"]).groupBy("host", "digest").agg(F.collect_set("subtree").alias("gone"))
+    found = elements.join(template, ["host", "subtree"]).groupBy("page").agg(F.collect_set(F.struct("first", "last")).alias("gone"))
     kept = F.filter(
-        F.arrays_zip("blocks", "subtrees"), lambda b: ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("gone")), F.lit(False))
-    )
-    judged = rest.join(found, ["host", "digest"], "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda b: b["blocks"]), "\n").alias("text")
+        "blocks", lambda _, k: ~F.coalesce(F.exists("gone", lambda g: k.between(g["first"], g["last"])), F.lit(False))
     )
-    return decided.unionByName(judged)
+    texts = read.select("page", "page_id", "url", "blocks")
+    return texts.join(found, "page", "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))

@@ -159,6 +159,20 @@ def test_main_text_leaves_out_the_template(spark):
     assert {r.page_id: r.text for r in found} == {0: "A & B\nOne two", 10: "", 11: "", **{k: f"Text {k}" for k in range(1, 9)}}
 
 
+def test_main_text_leaves_out_the_template_within_marked_articles(spark):
+    """Made-up pages: a box of the site stands in every article; one article also exists in eight versions."""
+    rng = random.Random(4)
+    box = "<div class=kasten><p>Read our app</p></div>"
+    own = {k: " ".join(rng.choices([f"w{i}" for i in range(500)], k=40)) for k in range(9)}
+    rows = [(k, f"http://a.example/{k}", f"<article><p>{own[k]}</p>{box}</article>") for k in range(8)]
+    rows += [(20 + k, "http://a.example/v", f"<article><p>{own[8]}</p><p>Version {k}</p></article>") for k in range(8)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        **{k: own[k] for k in range(8)},
+        **{20 + k: f"{own[8]}\nVersion {k}" for k in range(8)},
+    }
+
+
 def test_identifiers_are_learned_from_their_context(spark):
     known = [(k, f"my contact number +49 170 55500{k:02d} thanks") for k in range(10)]
     docs = table(spark, [*known, (20, "my contact number AB-9912345 thanks"), (21, "order of 1234567 screws"), (22, None)])
