@@ -193,23 +193,25 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k, (_, _, around) in enumerate(main):
                 for e in around:
                     held.setdefault(e, [k, k])[1] = k
-            elements.append([{"subtree": hashes[e], "first": a, "last": b} for e, (a, b) in held.items()])
+            # Where one element holds another with the same blocks, the inner one recurs at least as often.
+            inner = {tuple(held[e]): e for e in sorted(held)}
+            elements.append([{"subtree": hashes[e], "first": a, "last": b} for (a, b), e in inner.items()])
         yield batch_of(schema, [batch.column("page_id"), batch.column("url"), contents, blocks, elements])
 
 
 def main_text(
     pages: DataFrame,
     min_pages: int = 5,
-    min_share: float = 0.1,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
     """Per page: ``page_id``, ``url`` and ``text``, the blocks of the article joined by line breaks.
 
-    A subtree is template if it occurs on at least ``min_pages`` different pages of its host and on ``min_share`` of
-    them; copies of a page and versions of an article count once. Null, empty and textless pages have an empty text; a
-    null address is a host of its own. Repeated pages keep their rows and other columns are ignored.
+    A subtree is template if it occurs on at least ``min_pages`` different pages of its host, however many the host has:
+    the menu of one section is template too. Copies of a page and versions of an article count once. Null, empty and
+    textless pages have an empty text; a null address is a host of its own. Repeated pages keep their rows and other
+    columns are ignored.
     """
     read = pages.select(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")
@@ -220,18 +222,10 @@ def main_text(
     marks = materialized(read.where(F.size("blocks") > 0).select("page", "host", "content", "elements"), "elements")
 
     elements = marks.select("page", "host", "content", F.inline("elements"))
-    on_host = marks.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    template = (
-        elements.select("host", "content", "subtree")
-        .distinct()
-        .groupBy("host", "subtree")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_pages)
-        .join(on_host, "host")
-        .where(F.col("n") >= min_share * F.col("pages"))
-        .select("host", "subtree")
-    )
-    found = elements.join(template, ["host", "subtree"]).groupBy("page").agg(F.collect_set(F.struct("first", "last")).alias("gone"))
+    elements = elements.withColumn("subtree", F.xxhash64("host", "subtree")).drop("host")
+    on_pages = elements.select("content", "subtree").distinct().groupBy("subtree").agg(F.count("*").alias("n"))
+    template = on_pages.where(F.col("n") >= min_pages).select("subtree")
+    found = elements.join(template, "subtree").groupBy("page").agg(F.collect_set(F.struct("first", "last")).alias("gone"))
     kept = F.filter(
         "blocks", lambda _, k: ~F.coalesce(F.exists("gone", lambda g: k.between(g["first"], g["last"])), F.lit(False))
     )

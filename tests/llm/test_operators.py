@@ -173,6 +173,13 @@ def test_main_text_leaves_out_the_template_within_marked_articles(spark):
     }
 
 
+def test_main_text_leaves_out_the_menu_of_each_section_of_a_large_host(spark):
+    """Made-up pages: twenty sections of one host, each with its own menu on a twentieth of the pages."""
+    rows = [(k, f"http://big.example/{k}", f"<div>Section {k % 20}</div><p>Text {k}</p>") for k in range(400)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"Text {k}" for k in range(400)}
+
+
 def test_identifiers_are_learned_from_their_context(spark):
     known = [(k, f"my contact number +49 170 55500{k:02d} thanks") for k in range(10)]
     docs = table(spark, [*known, (20, "my contact number AB-9912345 thanks"), (21, "order of 1234567 screws"), (22, None)])
