@@ -24,7 +24,10 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents in no language: those without text or letters."""
     labels = docs.where(~held_out("doc_id")).select("doc_id", F.col("lang").alias("label"))
-    found = language.identify(docs, language.fit(docs.select("doc_id", "text"), labels))
+    net = language.fit(docs.select("doc_id", "text"), labels)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, net)
     return _without(docs, found.where(F.col("lang_pred") == "und"))
 
 
