@@ -1,7 +1,7 @@
 """From raw documents to training sequences: five stages, each a table that the next one reads.
 
-Every stage but the last returns the columns of ``documents``. Repeated keys are allowed: the first three stages
-decide by key, the fourth by row.
+Every stage but the last returns the columns of ``documents``. Repeated keys are allowed: near copies and
+contamination are decided by key, languages and personal data by row.
 """
 
 from __future__ import annotations
@@ -22,13 +22,15 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in no language: those without text or letters."""
+    """Drops documents in no language, those without text or letters, and fills in the language where it is missing."""
     labels = docs.where(~held_out("doc_id")).select("doc_id", F.col("lang").alias("label"))
     net = language.fit(docs.select("doc_id", "text"), labels)
     if net is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, net)
-    return _without(docs, found.where(F.col("lang_pred") == "und"))
+    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    found = language.identify(rows, net, id_col="row").where(F.col("lang_pred") != language.UNKNOWN)
+    joined = rows.join(found.select(F.col("doc_id").alias("row"), "lang_pred"), "row")
+    return joined.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
