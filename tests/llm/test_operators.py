@@ -190,6 +190,23 @@ def test_identifiers_are_learned_from_their_context(spark):
     assert personal_data.masked("call +49 170 5550000 now", [{"kind": "phone", "start": 5, "stop": 20}]) == "call <PHONE> now"
 
 
+def test_keys_and_grouped_numbers_are_found_through_a_long_chain(spark):
+    """Made-up keys and account numbers: each pattern shares its values with the next one only."""
+    rng = random.Random(6)
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(4)]
+    docs = [f'the token = "{key}" here' for key in keys]
+    ibans = [[f"DE{10 + k} 3704 0044 0532 01{n}{k} 00" for k in range(3)] for n in range(6)]
+    docs += [f"my phone step{'abcdef'[0]} +49 170 55500{k}0 thanks" for k in range(6)]
+    docs += [f"phone step{'abcdef'[0]} {i}, thanks" for i in ibans[0]]
+    for n in range(1, 6):
+        docs += [f"phone step{'abcdef'[n]} {i}, thanks" for i in ibans[n - 1] + ibans[n][:2]]
+        ibans[n] = ibans[n][:2] + ibans[n - 1][:1]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(table(spark, list(enumerate(docs)))).collect()}
+    assert [[(s.kind, docs[k][s.start : s.stop]) for s in found[k]] for k in range(4)] == [[("id", key)] for key in keys]
+    for k in range(10, len(docs)):
+        assert [(s.kind, docs[k][s.start : s.stop]) for s in found[k]] == [("id", docs[k][12:-8])]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, [(1, "a")]).where(F.lit(False))
     items = spark.createDataFrame([("a", "b")], "item_id string, text string")
