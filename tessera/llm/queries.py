@@ -20,6 +20,7 @@ from tessera.llm import (
     quality,
     repeated_passages,
     repeated_strings,
+    token_counts,
 )
 from tessera.llm.common import held_out
 
@@ -28,6 +29,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands word for word in benchmark items, and in which."""
     found = decontaminate.benchmark_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
@@ -49,8 +54,7 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of training sequences of 2048 tokens."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(_table(spark, folder, "documents"), path)
+    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,3 +123,9 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, and whether that is too many for a context of 1024."""
+    found = token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > 1024)
