@@ -6,55 +6,62 @@ every document costs one row per chunk of documents instead of one per document.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Text in one chunk, in bytes: bounds a task's memory, while lists stay long.
 CHUNK = 32 << 20
+#: Documents in one chunk at most, and the largest count in one entry.
+_ROWS, _MOST = 1 << 16, (1 << 15) - 1
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Joins batches until ``column`` holds ``size`` bytes, each with a number for its first row, unique in the job."""
-    held, nbytes, first = [], 0, TaskContext.get().partitionId() << 40
+def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Joins rows until ``column`` holds ``CHUNK`` bytes; each chunk comes with a number for its first row, unique in
+    the job. A longer text makes a chunk of its own."""
+    first, held, nbytes, rows = TaskContext.get().partitionId() << 40, [], 0, 0
     for batch in batches:
-        for start, part in _parts(batch, column, size):
-            held.append(part)
-            nbytes += start
-            if nbytes >= size:
-                chunk = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                yield first, chunk
-                first += chunk.num_rows
-                held, nbytes = [], 0
-    if nbytes or sum(b.num_rows for b in held):
-        yield first, pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-
-def _parts(batch: pa.RecordBatch, column: str, size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Slices of a batch of about ``size`` bytes, so that long texts don't come all at once."""
-    lengths = np.nan_to_num(np.array(pa.compute.binary_length(batch.column(column)).to_numpy(zero_copy_only=False), float))
-    group = (np.cumsum(lengths) // size).astype(int)
-    for start, stop in _runs(group):
-        yield int(lengths[start:stop].sum()), batch.slice(start, stop - start)
-
-
-def _runs(sorted_values: np.ndarray) -> Iterator[tuple[int, int]]:
-    edges = np.flatnonzero(np.diff(sorted_values)) + 1
-    bounds = [0, *edges.tolist(), len(sorted_values)]
-    return ((a, b) for a, b in zip(bounds, bounds[1:]) if a < b)
-
-
-def lists(codes: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """Groups ``columns``, sorted by ``codes``, into one list per code; returns where each code starts, and the lists."""
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+        start = 0
+        for stop, size in enumerate(sizes):
+            if rows == _ROWS or nbytes and nbytes + size > CHUNK:
+                held.append(batch.slice(start, stop - start))
+                yield first, _joined(held)
+                first, held, nbytes, rows, start = first + rows, [], 0, 0, stop
+            nbytes, rows = nbytes + int(size), rows + 1
+        held.append(batch.slice(start))
+    if rows:
+        yield first, _joined(held)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return pa.concat_batches([b for b in batches if b.num_rows])
+
+
+def lists(codes: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """One list per code, for ``codes`` in ascending order: each entry holds a row below 2**16 and a count.
+
+    Returns where each code starts, and the lists. A count too large for one entry takes several.
+    """
+    times = (counts + _MOST - 1) // _MOST
+    if times.max(initial=1) > 1:
+        last = np.cumsum(times) - 1
+        codes, rows, rest = np.repeat(codes, times), np.repeat(rows, times), counts - (times - 1) * _MOST
+        counts = np.full(len(codes), _MOST)
+        counts[last] = rest
     starts = np.flatnonzero(np.diff(codes, prepend=-1))
     offsets = pa.array(np.append(starts, len(codes)), pa.int32())
-    return starts, [pa.ListArray.from_arrays(offsets, pa.array(c.astype(np.int32))) for c in columns]
+    return starts, pa.ListArray.from_arrays(offsets, pa.array((rows | counts << 16).astype(np.int32)))
+
+
+def row_of(first: Column, entry: Column) -> Column:
+    return first + entry.bitwiseAND(0xFFFF)
 
 
-def entries(*columns: str) -> Column:
-    """The entries of list columns side by side, one row for each."""
-    return F.explode(F.arrays_zip(*columns))
+def count_of(entry: Column) -> Column:
+    return F.shiftright(entry, 16)

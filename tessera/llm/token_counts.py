@@ -20,25 +20,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.common import arrow_schema, batch_of, text_rows
-from tessera.llm.postings import chunks, entries, lists
+from tessera.llm.postings import chunks, count_of, lists, row_of
 
 FREQUENCIES = T.StructType(
     [
         T.StructField("pretoken", T.StringType()),
         T.StructField("first", T.LongType()),
-        T.StructField("rows", T.ArrayType(T.IntegerType(), False)),
-        T.StructField("counts", T.ArrayType(T.IntegerType(), False)),
+        T.StructField("entries", T.ArrayType(T.IntegerType(), False)),
         # Only in each chunk's row of the empty pre-token, which every document has:
-        T.StructField("doc_ids", T.ArrayType(T.LongType())),
-        T.StructField("sizes", T.ArrayType(T.LongType())),
+        T.StructField("docs", T.ArrayType(T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_bytes", T.LongType())]))),
     ]
 )
 PRETOKENS = T.StructType([T.StructField("pretoken", T.StringType())])
 PIECES = T.StructType([T.StructField("pretoken", T.StringType()), T.StructField("pieces", T.LongType())])
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
-#: A space after white space that ends the text or is followed by more: only there a cut could part what merges.
-_INNER_SPACE = f"{_SPACE} (?:{_SPACE}|$)"
+#: A text in which a space follows white space and ends the text or is followed by more: a cut there could part what
+#: merges. The mark for cuts must not occur in it either.
+_HARD = f"{_SPACE} (?:{_SPACE}|$)|\x00"
 _WORD_EDGE = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -54,20 +53,19 @@ def check_tokenizer(path: str) -> None:
 
 
 def pretokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The row and the text of every pre-token. Each but a text's first begins with its space."""
+    """The row and the text of every pre-token: cuts come before spaces, and between a letter and a mark after it."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    parts = pc.split_pattern(texts, " ")
+    hard = pc.match_substring_regex(texts, _HARD).to_numpy(zero_copy_only=False)
+    marked = pc.replace_substring_regex(pc.replace_substring(texts, " ", "\x00 "), r"(\p{L})([.,;:!?])", "\\1\x00\\2")
+    parts = pc.split_pattern(marked, "\x00")
     rows = np.repeat(np.arange(len(texts)), np.diff(parts.offsets.to_numpy()))
-    space, nothing = (pa.scalar(s, pa.large_string()) for s in (" ", ""))
-    before = pc.if_else(pa.array(np.diff(rows, prepend=-1) == 0), space, nothing)
-    spaced = pc.binary_join_element_wise(before, parts.values, nothing)
-    hard = pc.match_substring_regex(texts, _INNER_SPACE).to_numpy(zero_copy_only=False)
     if not hard.any():
-        return rows, spaced
+        return rows, parts.values
     plain = ~hard[rows]
     odd = [(row, part) for row in np.flatnonzero(hard) for part in _WORD_EDGE.split(texts[row].as_py())]
     odd_rows, odd_parts = zip(*odd)
-    return np.append(rows[plain], odd_rows), pa.concat_arrays([spaced.filter(pa.array(plain)), pa.array(odd_parts, pa.large_string())])
+    words = pa.concat_arrays([parts.values.filter(pa.array(plain)), pa.array(odd_parts, pa.large_string())])
+    return np.append(rows[plain], odd_rows), words
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,12 +82,12 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, words = pretokens(texts)
         coded = words.dictionary_encode()
         keys, counts = np.unique(coded.indices.to_numpy().astype(np.int64) * n + rows, return_counts=True)
-        starts, columns = lists(keys // n, keys % n, counts)
-        none = pa.nulls(len(starts))
-        yield batch_of(schema, [coded.dictionary.take(pa.array(keys[starts] // n)), np.full(len(starts), first), *columns, none, none])
+        starts, found = lists(keys // n, keys % n, counts)
+        words = coded.dictionary.take(pa.array(keys[starts] // n))
+        yield batch_of(schema, [words, np.full(len(words), first), found, pa.nulls(len(words))])
         sizes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
-        every = [pa.ListArray.from_arrays([0, n], c) for c in (pa.array(np.arange(n)), pa.array(np.zeros(n)), chunk.column("doc_id"), sizes)]
-        yield batch_of(schema, [[""], [first], *every])
+        every = pa.StructArray.from_arrays([chunk.column("doc_id"), sizes], ["doc_id", "n_bytes"])
+        yield batch_of(schema, [[""], [first], [np.arange(n)], pa.ListArray.from_arrays([0, n], every)])
 
 
 def _count_pieces(path: str):
@@ -117,12 +115,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     texts = text_rows(docs, id_col, text_col)
     pieces = texts.select("text").mapInArrow(_distinct, PRETOKENS).distinct().mapInArrow(_count_pieces(tokenizer_file), PIECES)
     found = texts.mapInArrow(_frequencies, FREQUENCIES).join(pieces, "pretoken")
-    none = F.array().cast("array<bigint>")
-    each = found.select(
-        "first", "pieces", entries("rows", "counts", F.coalesce("doc_ids", none).alias("doc_ids"), F.coalesce("sizes", none).alias("sizes")).alias("e")
-    )
+    each = found.select("first", "pieces", F.explode(F.arrays_zip("entries", F.coalesce("docs", F.array()).alias("docs"))).alias("e"))
+    entry = F.col("e.entries")
     return (
-        each.groupBy((F.col("first") + F.col("e.rows")).alias("row"))
-        .agg(F.max("e.doc_ids").alias("doc_id"), F.max("e.sizes").alias("n_bytes"), F.sum(F.col("pieces") * F.col("e.counts")).alias("n_tokens"))
+        each.groupBy(row_of(F.col("first"), entry).alias("row"))
+        .agg(
+            F.max("e.docs.doc_id").alias("doc_id"),
+            F.max("e.docs.n_bytes").alias("n_bytes"),
+            F.sum(F.col("pieces") * count_of(entry)).alias("n_tokens"),
+        )
         .drop("row")
     )
