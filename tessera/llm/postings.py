@@ -12,13 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 #: Text in one chunk, in bytes: bounds a task's memory, while lists stay long.
 CHUNK = 32 << 20
-#: Documents in one chunk at most, and the largest count in one entry.
-_ROWS, _MOST = 1 << 16, (1 << 15) - 1
+#: Documents in one chunk at most, and the largest count in one entry: both fit 16 bits, which keeps shuffles small.
+_ROWS, _MOST = 1 << 15, (1 << 15) - 1
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -43,8 +41,8 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.concat_batches([b for b in batches if b.num_rows])
 
 
-def lists(codes: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """One list per code, for ``codes`` in ascending order: each entry holds a row below 2**16 and a count.
+def lists(codes: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Rows and counts as one list each per code, for ``codes`` in ascending order.
 
     Returns where each code starts, and the lists. A count too large for one entry takes several.
     """
@@ -56,12 +54,4 @@ def lists(codes: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> tuple[np.n
         counts[last] = rest
     starts = np.flatnonzero(np.diff(codes, prepend=-1))
     offsets = pa.array(np.append(starts, len(codes)), pa.int32())
-    return starts, pa.ListArray.from_arrays(offsets, pa.array((rows | counts << 16).astype(np.int32)))
-
-
-def row_of(first: Column, entry: Column) -> Column:
-    return first + entry.bitwiseAND(0xFFFF)
-
-
-def count_of(entry: Column) -> Column:
-    return F.shiftright(entry, 16)
+    return starts, *(pa.ListArray.from_arrays(offsets, pa.array(c.astype(np.int16))) for c in (rows, counts))

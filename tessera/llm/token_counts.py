@@ -20,25 +20,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.common import arrow_schema, batch_of, text_rows
-from tessera.llm.postings import chunks, count_of, lists, row_of
+from tessera.llm.postings import chunks, lists
 
 FREQUENCIES = T.StructType(
     [
         T.StructField("pretoken", T.StringType()),
         T.StructField("first", T.LongType()),
-        T.StructField("entries", T.ArrayType(T.IntegerType(), False)),
+        T.StructField("rows", T.ArrayType(T.ShortType(), False)),
+        T.StructField("counts", T.ArrayType(T.ShortType(), False)),
         # Only in each chunk's row of the empty pre-token, which every document has:
         T.StructField("docs", T.ArrayType(T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_bytes", T.LongType())]))),
     ]
 )
 PRETOKENS = T.StructType([T.StructField("pretoken", T.StringType())])
-PIECES = T.StructType([T.StructField("pretoken", T.StringType()), T.StructField("pieces", T.LongType())])
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
 #: A text in which a space follows white space and ends the text or is followed by more: a cut there could part what
 #: merges. The mark for cuts must not occur in it either.
 _HARD = f"{_SPACE} (?:{_SPACE}|$)|\x00"
 _WORD_EDGE = re.compile(r"(?<=\S)(?= \S)")
+_tokenizers: dict[str, object] = {}
 
 
 def check_tokenizer(path: str) -> None:
@@ -68,10 +69,15 @@ def pretokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.append(rows[plain], odd_rows), words
 
 
+def _in_order(words: pa.Array) -> pa.Array:
+    """Sorted: neighbours then share their beginnings, which shuffles compress."""
+    return words.take(pc.array_sort_indices(words))
+
+
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = arrow_schema(PRETOKENS)
     for _, chunk in chunks(batches, "text"):
-        yield batch_of(schema, [pc.unique(pretokens(chunk.column("text"))[1])])
+        yield batch_of(schema, [_in_order(pc.unique(pretokens(chunk.column("text"))[1]))])
     yield batch_of(schema, [[""]])
 
 
@@ -80,27 +86,29 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for first, chunk in chunks(batches, "text"):
         n, texts = chunk.num_rows, chunk.column("text")
         rows, words = pretokens(texts)
-        coded = words.dictionary_encode()
-        keys, counts = np.unique(coded.indices.to_numpy().astype(np.int64) * n + rows, return_counts=True)
-        starts, found = lists(keys // n, keys % n, counts)
-        words = coded.dictionary.take(pa.array(keys[starts] // n))
-        yield batch_of(schema, [words, np.full(len(words), first), found, pa.nulls(len(words))])
+        distinct = _in_order(pc.unique(words))
+        codes = pc.index_in(words, distinct).to_numpy().astype(np.int64)
+        keys, counts = np.unique(codes * n + rows, return_counts=True)
+        _, in_rows, times = lists(keys // n, keys % n, counts)
+        yield batch_of(schema, [distinct, np.full(len(distinct), first), in_rows, times, pa.nulls(len(distinct))])
         sizes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
         every = pa.StructArray.from_arrays([chunk.column("doc_id"), sizes], ["doc_id", "n_bytes"])
-        yield batch_of(schema, [[""], [first], [np.arange(n)], pa.ListArray.from_arrays([0, n], every)])
+        yield batch_of(schema, [[""], [first], [np.arange(n)], [np.zeros(n)], pa.ListArray.from_arrays([0, n], every)])
+
 
+def pieces_with(path: str):
+    """A column function: the number of tokens that the tokenizer file makes of each text."""
 
-def _count_pieces(path: str):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(texts: pa.Array) -> pa.Array:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        schema, tokenizer = arrow_schema(PIECES), Tokenizer.from_file(path)
-        for batch in batches:
-            found = tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
-            yield batch_of(schema, [batch.column(0), np.fromiter(map(len, found), np.int64, len(found))])
+        if path not in _tokenizers:
+            _tokenizers[path] = Tokenizer.from_file(path)
+        found = _tokenizers[path].encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array(map(len, found), pa.int64())
 
-    return count
+    return F.arrow_udf(count, "long")
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -113,16 +121,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     """
     check_tokenizer(tokenizer_file)
     texts = text_rows(docs, id_col, text_col)
-    pieces = texts.select("text").mapInArrow(_distinct, PRETOKENS).distinct().mapInArrow(_count_pieces(tokenizer_file), PIECES)
+    distinct = texts.select("text").mapInArrow(_distinct, PRETOKENS).distinct()
+    pieces = distinct.withColumn("pieces", pieces_with(tokenizer_file)("pretoken"))
     found = texts.mapInArrow(_frequencies, FREQUENCIES).join(pieces, "pretoken")
-    each = found.select("first", "pieces", F.explode(F.arrays_zip("entries", F.coalesce("docs", F.array()).alias("docs"))).alias("e"))
-    entry = F.col("e.entries")
+    lists_of = F.arrays_zip("rows", "counts", F.coalesce("docs", F.array()).alias("docs"))
     return (
-        each.groupBy(row_of(F.col("first"), entry).alias("row"))
+        found.select("first", "pieces", F.explode(lists_of).alias("e"))
+        .groupBy((F.col("first") + F.col("e.rows")).alias("row"))
         .agg(
             F.max("e.docs.doc_id").alias("doc_id"),
             F.max("e.docs.n_bytes").alias("n_bytes"),
-            F.sum(F.col("pieces") * count_of(entry)).alias("n_tokens"),
+            F.sum(F.col("pieces") * F.col("e.counts")).alias("n_tokens"),
         )
         .drop("row")
     )
