@@ -5,6 +5,7 @@ These add nothing to an operator but the digests that make whole results compara
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.llm import (
     decontaminate,
     language,
+    manifest,
     near_copies,
     neighbours,
     packing,
@@ -23,6 +25,7 @@ from tessera.llm import (
     token_counts,
 )
 from tessera.llm.common import held_out
+from tessera.sources.store import materialized
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -129,3 +132,20 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens each document has, and whether that is too many for a context of 1024."""
     found = token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
     return found.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of the documents, and a check of it on a copy in which every fifth text lost its capitals."""
+    docs = _table(spark, folder, "documents")
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, small).otherwise(F.col("text"))
+
+    def leaf(text):
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    leaves = materialized(docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), leaf(altered).alias("found")), "digests")
+    proven = manifest.with_proofs(leaves, leaf="leaf", group="source", order="doc_id")
+    root = manifest.folded(F.col("found"), F.col("proof"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), root.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
