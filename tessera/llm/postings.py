@@ -19,15 +19,15 @@ CHUNK = 32 << 20
 _ROWS, _MOST = 1 << 15, (1 << 15) - 1
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Joins rows until ``column`` holds ``CHUNK`` bytes; each chunk comes with a number for its first row, unique in
+def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Joins rows until ``column`` holds ``limit`` bytes; each chunk comes with a number for its first row, unique in
     the job. A longer text makes a chunk of its own."""
     first, held, nbytes, rows = TaskContext.get().partitionId() << 40, [], 0, 0
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
         start = 0
         for stop, size in enumerate(sizes):
-            if rows == _ROWS or nbytes and nbytes + size > CHUNK:
+            if rows == _ROWS or nbytes and nbytes + size > limit:
                 held.append(batch.slice(start, stop - start))
                 yield first, _joined(held)
                 first, held, nbytes, rows, start = first + rows, [], 0, 0, stop

@@ -22,6 +22,7 @@ from tessera.llm import (
     quality,
     repeated_passages,
     repeated_strings,
+    token_alignment,
     token_counts,
 )
 from tessera.llm.common import held_out
@@ -149,3 +150,9 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return proven.select(
         "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), root.alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers match in each document, weighed by how common each match is."""
+    files = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), *files)
