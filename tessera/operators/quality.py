@@ -33,6 +33,12 @@ REASON, OUTCOME = "_reason", "outcome"
 VALID, REJECTED, DROP = "valid", "rejected", "dropped"
 PARENT_FOUND, PARENT_DATE_COL = "_parent_found", "_parent_date"
 
+#: A tagged table: the cleaned rows with the reason and the outcome of the rules.
+TAGGED_SCHEMAS = {
+    t.name: T.StructType([*t.schema.fields, T.StructField(REASON, T.StringType()), T.StructField(OUTCOME, T.StringType())])
+    for t in S.ALL_TABLES
+}
+
 # Salt buckets for rows whose foreign key is NULL, and for rows of a hot foreign key.
 NULL_KEY_SALT = 64
 HOT_KEY_SALT = 32
@@ -187,27 +193,27 @@ def drop_blank_rows(df: DataFrame) -> DataFrame:
     return df.dropna(how="all")
 
 
-Materialize = Callable[[str, DataFrame], DataFrame]
+#: Keeps a table: takes its name and a function that builds it, and returns the table to go on with.
+Materialize = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 
-def _as_is(_name: str, df: DataFrame) -> DataFrame:
-    return df
+def _as_is(_name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    return build()
 
 
 class Cleaning:
     """The tagged tables of one cleaning run, each built the first time it is needed.
 
     ``materialize`` decides how a tagged table is kept before its children use
-    it: left lazy, checkpointed, or written to shared storage and read back in a
-    job. Either of the last two cuts the lineage, so a table that feeds several
-    children and writes is computed once.
+    it: left lazy, or written to shared storage and read back. The latter cuts the
+    lineage, so a table that feeds several children and writes is computed once.
     """
 
-    def __init__(self, bronze: dict[str, DataFrame], materialize: Materialize = _as_is,
-                 hot: dict[str, list[str]] | None = None):
+    def __init__(self, bronze: Mapping[str, DataFrame], materialize: Materialize = _as_is,
+                 hot: Mapping[str, list[str]] | None = None):
         self._bronze = bronze
         self._materialize = materialize
-        self._hot = hot or {}
+        self._hot = {} if hot is None else hot
         self._tagged: dict[str, DataFrame] = {}
         self.tagged = _Tagged(self)
 
@@ -239,7 +245,7 @@ class Cleaning:
 
     def tagged_table(self, name: str) -> DataFrame:
         if name not in self._tagged:
-            self._tagged[name] = self._materialize(name, self._build(name))
+            self._tagged[name] = self._materialize(name, lambda: self._build(name))
         return self._tagged[name]
 
     def silver(self, name: str) -> DataFrame:
@@ -310,7 +316,7 @@ class Cleaning:
 class LazyTables(Mapping):
     """A read-only mapping whose values are produced on first lookup and kept."""
 
-    def __init__(self, names: list[str], make: Callable[[str], DataFrame]):
+    def __init__(self, names: list[str], make: Callable[[str], object]):
         self._names, self._make, self._made = list(names), make, {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -337,17 +343,6 @@ class _Tagged:
         return self._cleaning.tagged_table(name)
 
 
-# Tagged tables that later tables are checked against; the others feed one output only.
-PARENT_TABLES = ("customers", "orders", "payments")
-
-
-def checkpointed(name: str, df: DataFrame) -> DataFrame:
-    """Keeps a parent's tagged table in the shared folder, computed once; leaves stay lazy."""
-    from tessera.sources.store import materialized
-
-    return materialized(df, f"tagged_{name}") if name in PARENT_TABLES else df
-
-
 def rejection_summary(rejected_rows: DataFrame) -> DataFrame:
     """Audit rows and distinct rejected keys per table and reason."""
     return rejected_rows.groupBy("table_name", "reason").agg(

@@ -1,7 +1,12 @@
-"""Shared starting points of the named queries: raw tabs, bronze, silver, gold."""
+"""Shared starting points of the named queries: raw tabs, and the published bronze, silver and gold tables.
+
+Each layer's table is published the first time a query needs it, from the tabs it depends on and no others; later
+queries read it back. A tab that was exported again leads to new tables.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +14,75 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera import schemas as S
 from tessera.operators import bronze as B
 from tessera.operators import gold as G
-from tessera.operators.quality import Cleaning, checkpointed, hot_foreign_keys
-from tessera.sources.store import shared_root
+from tessera.operators import quality as Q
+from tessera.sources.published import Published
 from tessera.sources.tabs import read_tab
 
+#: The tables whose tabs decide each silver and gold table.
+SOURCES = {
+    "customers": ("customers",),
+    "products": ("products",),
+    "orders": ("customers", "orders"),
+    "payments": ("customers", "orders", "payments"),
+    "delivery": ("customers", "orders", "payments", "delivery"),
+    "customer_agg": ("customers", "orders", "payments", "delivery"),
+    "product_agg": ("customers", "orders", "products"),
+}
+
+
+def _tabs(name: str) -> tuple[str, ...]:
+    return tuple(S.BY_NAME[source].tab for source in SOURCES[name])
+
+
+def _by_name(make) -> Mapping[str, DataFrame]:
+    return Q.LazyTables([t.name for t in S.ALL_TABLES], make)
+
+
+def raw_tabs(spark: SparkSession, tabs_dir: str) -> Mapping[str, DataFrame]:
+    return _by_name(lambda name: read_tab(spark, tabs_dir, S.BY_NAME[name]))
+
+
+def _bronze(published: Published) -> Mapping[str, DataFrame]:
+    raw = raw_tabs(published.spark, published.folder)
+
+    def table(name: str) -> DataFrame:
+        t = S.BY_NAME[name]
+        return published.table(f"bronze_{name}", (t.tab,), t.schema, lambda: B.bronze_table(raw[name], t))
+
+    return _by_name(table)
+
+
+def bronze_tables(spark: SparkSession, tabs_dir: str) -> Mapping[str, DataFrame]:
+    return _bronze(Published(spark, tabs_dir))
+
 
-def raw_tabs(spark: SparkSession, tabs_dir: str) -> dict[str, DataFrame]:
-    return {t.name: read_tab(spark, tabs_dir, t) for t in S.ALL_TABLES}
+def cleaning(spark: SparkSession, tabs_dir: str) -> Q.Cleaning:
+    """The cleaning of the tabs in ``tabs_dir`` over published tables."""
+    return _cleaning(Published(spark, tabs_dir))
 
 
-def bronze_tables(spark: SparkSession, tabs_dir: str) -> dict[str, DataFrame]:
-    return {name: B.bronze_table(df, S.BY_NAME[name]) for name, df in raw_tabs(spark, tabs_dir).items()}
+def _cleaning(published: Published) -> Q.Cleaning:
+    bronze = _bronze(published)
 
+    def publish(name: str, build) -> DataFrame:
+        return published.table(f"silver_{name}", _tabs(name), Q.TAGGED_SCHEMAS[name], build, (Q.OUTCOME,))
 
-def cleaning(spark: SparkSession, tabs_dir: str) -> Cleaning:
-    """The cleaning of the tabs in ``tabs_dir``; each parent's tagged table is written
-    once to the shared folder the first time a query needs it, and foreign keys
-    found hot in a sample of the raw tabs are salted in the rule joins."""
-    shared_root(spark)
-    raw = raw_tabs(spark, tabs_dir)
-    bronze = {name: B.bronze_table(df, S.BY_NAME[name]) for name, df in raw.items()}
-    return Cleaning(bronze, checkpointed, hot_foreign_keys(raw))
+    hot = Q.LazyTables(list(Q.PARENT_KEY), lambda name: Q.hot_keys(bronze[name], Q.PARENT_KEY[name]))
+    return Q.Cleaning(bronze, publish, hot)
 
 
-def silver_tables(spark: SparkSession, tabs_dir: str) -> dict[str, DataFrame]:
+def silver_tables(spark: SparkSession, tabs_dir: str) -> Mapping[str, DataFrame]:
     return cleaning(spark, tabs_dir).silver_tables()
 
 
-def gold_tables(spark: SparkSession, tabs_dir: str) -> dict[str, DataFrame]:
-    return G.gold_tables(silver_tables(spark, tabs_dir))
+def gold_tables(spark: SparkSession, tabs_dir: str) -> Mapping[str, DataFrame]:
+    published = Published(spark, tabs_dir)
+    silver = _cleaning(published).silver_tables()
+    build = {
+        "customer_agg": lambda: G.customer_agg(silver["customers"], silver["orders"], silver["payments"], silver["delivery"]),
+        "product_agg": lambda: G.product_agg(silver["products"], silver["orders"]),
+    }
+    return Q.LazyTables(list(build), lambda name: published.table(name, _tabs(name), G.GOLD_SCHEMAS[name], build[name]))
 
 
 def run_time() -> datetime:

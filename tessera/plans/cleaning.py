@@ -1,7 +1,7 @@
 """Named queries of the bronze and silver layers, over a folder of raw tabs.
 
 Each function takes a Spark session and the folder holding the raw tabs and
-returns a lazy DataFrame; nothing is written.
+returns the named table, published on the way if the present tabs have none yet.
 """
 
 from __future__ import annotations
@@ -15,30 +15,24 @@ from tessera.operators import quality as Q
 from tessera.plans.base import bronze_tables, cleaning, raw_tabs, run_time
 
 
-def _bronze(spark: SparkSession, tabs_dir: str, table: S.Table) -> DataFrame:
-    from tessera.sources.tabs import read_tab
-
-    return B.bronze_table(read_tab(spark, tabs_dir, table), table)
-
-
 def bronze_customers(spark: SparkSession, tabs_dir: str) -> DataFrame:
-    return _bronze(spark, tabs_dir, S.CUSTOMERS)
+    return bronze_tables(spark, tabs_dir)["customers"]
 
 
 def bronze_products(spark: SparkSession, tabs_dir: str) -> DataFrame:
-    return _bronze(spark, tabs_dir, S.PRODUCTS)
+    return bronze_tables(spark, tabs_dir)["products"]
 
 
 def bronze_orders(spark: SparkSession, tabs_dir: str) -> DataFrame:
-    return _bronze(spark, tabs_dir, S.ORDERS)
+    return bronze_tables(spark, tabs_dir)["orders"]
 
 
 def bronze_payments(spark: SparkSession, tabs_dir: str) -> DataFrame:
-    return _bronze(spark, tabs_dir, S.PAYMENTS)
+    return bronze_tables(spark, tabs_dir)["payments"]
 
 
 def bronze_deliveries(spark: SparkSession, tabs_dir: str) -> DataFrame:
-    return _bronze(spark, tabs_dir, S.DELIVERY)
+    return bronze_tables(spark, tabs_dir)["delivery"]
 
 
 def bronze_violations(spark: SparkSession, tabs_dir: str) -> DataFrame:

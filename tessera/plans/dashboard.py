@@ -1,12 +1,11 @@
-"""Named dashboard queries over a folder of raw tabs."""
+"""Named dashboard queries over the published silver and gold tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import dashboard as D
-from tessera.operators import gold as G
-from tessera.plans.base import silver_tables
+from tessera.plans.base import gold_tables, silver_tables
 
 # Slicer values of the sample slice; None means no filter.
 SAMPLE_SLICE = {"age_group_value": "26-35", "city": "Harlow Bay", "year": 2024, "brand": None}
@@ -55,12 +54,12 @@ def orders_vs_deliveries_by_month(spark: SparkSession, tabs_dir: str) -> DataFra
     return D.orders_vs_deliveries_by_month(s["orders"], s["delivery"])
 
 
-def _product_agg(s):
-    return G.product_agg(s["products"], s["orders"])
+def _product_agg(spark, tabs_dir):
+    return gold_tables(spark, tabs_dir)["product_agg"]
 
 
 def revenue_by_category_product(spark: SparkSession, tabs_dir: str) -> DataFrame:
-    return D.revenue_by_category_product(_product_agg(_s(spark, tabs_dir)))
+    return D.revenue_by_category_product(_product_agg(spark, tabs_dir))
 
 
 def rating_by_category(spark: SparkSession, tabs_dir: str) -> DataFrame:
@@ -68,11 +67,11 @@ def rating_by_category(spark: SparkSession, tabs_dir: str) -> DataFrame:
 
 
 def net_revenue_by_brand(spark: SparkSession, tabs_dir: str) -> DataFrame:
-    return D.net_revenue_by_brand(_product_agg(_s(spark, tabs_dir)))
+    return D.net_revenue_by_brand(_product_agg(spark, tabs_dir))
 
 
 def net_revenue_by_product(spark: SparkSession, tabs_dir: str) -> DataFrame:
-    return D.net_revenue_by_product(_product_agg(_s(spark, tabs_dir)))
+    return D.net_revenue_by_product(_product_agg(spark, tabs_dir))
 
 
 def kpis_for_slice(spark: SparkSession, tabs_dir: str) -> DataFrame:

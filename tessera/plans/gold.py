@@ -1,21 +1,19 @@
-"""Named queries of the gold layer, over a folder of raw tabs."""
+"""Named queries of the gold layer: the published gold tables, and the measures they are made of."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import gold as G
-from tessera.plans.base import silver_tables
+from tessera.plans.base import gold_tables, silver_tables
 
 
 def customer_agg(spark: SparkSession, tabs_dir: str) -> DataFrame:
-    s = silver_tables(spark, tabs_dir)
-    return G.customer_agg(s["customers"], s["orders"], s["payments"], s["delivery"])
+    return gold_tables(spark, tabs_dir)["customer_agg"]
 
 
 def product_agg(spark: SparkSession, tabs_dir: str) -> DataFrame:
-    s = silver_tables(spark, tabs_dir)
-    return G.product_agg(s["products"], s["orders"])
+    return gold_tables(spark, tabs_dir)["product_agg"]
 
 
 def orders_per_customer(spark: SparkSession, tabs_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Named profiling queries over the two gold tables built from a folder of raw tabs."""
+"""Named profiling queries over the two published gold tables."""
 
 from __future__ import annotations
 
@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import profile as P
 from tessera.operators.gold import GOLD_KEYS
-from tessera.plans.base import gold_tables as _gold_plans
-from tessera.sources.store import materialized
-
-
-def gold_tables(spark: SparkSession, tabs_dir: str) -> dict[str, DataFrame]:
-    """The gold tables, written once to the shared folder so that every profiling
-    pass reads them back instead of recomputing the cleaning lineage."""
-    return {name: materialized(df, name) for name, df in _gold_plans(spark, tabs_dir).items()}
+from tessera.plans.base import gold_tables
 
 
 def profile_info(spark: SparkSession, tabs_dir: str) -> DataFrame:
