@@ -7,11 +7,17 @@ recovery orders only the first and last time of each half hour, never the log.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera import schemas as S
+from tessera.functions.cells import strip_text
 from tessera.functions.payload import canonical_payload, payload_key
+from tessera.operators.bronze import union_all
+from tessera.operators.quality import DROP, OUTCOME, REASON, REJECTED
 
 RUN_GAP_SECONDS = 30 * 60
 
@@ -111,6 +117,32 @@ def quarantine_counts_by_day(log: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_followup(log: DataFrame, tagged: Mapping[str, DataFrame]) -> DataFrame:
+    """What became of every key that was ever quarantined, judged by today's cleaned tables.
+
+    ``gone``: no row has the key any more; ``rejected``: a row still fails a rule; ``dropped``: a row is left out
+    without a word; ``fixed``: all its rows are valid. Log rows without a readable key are left out.
+    """
+    payload = F.try_parse_json("row_data")
+    is_object = F.coalesce(F.schema_of_variant(payload).startswith("OBJECT"), F.lit(False))
+    logged = (
+        log.where(is_object).select("table_name", strip_text(payload_key("table_name", "row_data")).alias("row_key"), "id", "reason")
+        .where(F.col("row_key").isNotNull())
+        .groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("times"), F.max_by("reason", "id").alias("last_reason"))
+    )
+    outcome = F.col(OUTCOME)
+    today = union_all([tagged[t.name].select(F.lit(t.name).alias("table_name"), F.col(t.key).alias("row_key"), OUTCOME, REASON)
+                       for t in S.ALL_TABLES])
+    states = today.where(F.col("row_key").isNotNull()).groupBy("table_name", "row_key").agg(
+        F.min(F.when(outcome == REJECTED, F.col(REASON))).alias("current_reason"), F.max(outcome == DROP).alias("dropped")
+    )
+    status = (F.when(F.col("dropped").isNull(), "gone").when(F.col("current_reason").isNotNull(), "rejected")
+              .when(F.col("dropped"), "dropped").otherwise("fixed"))
+    return logged.join(states, ["table_name", "row_key"], "left").select(
+        "table_name", "row_key", "times", "last_reason", status.alias("status"), "current_reason"
+    )
+
+
 def rejection_trend(log: DataFrame, gap_seconds: int = RUN_GAP_SECONDS) -> DataFrame:
     """Rejected rows per recovered run, table and reason, with the change since the
     previous run that logged the same table and reason (NULL for its first run).

@@ -49,26 +49,25 @@ def strip_table(df: DataFrame, table: S.Table) -> DataFrame:
     )
 
 
-def _cell_violations(table: S.Table) -> list[Column]:
-    found = []
+def _broken_rules(c: S.Column) -> dict[str, Column]:
+    """The rules that a raw cell of this column can break: rule name to condition."""
+    cell, rules = F.col(c.name), {}
+    if c.width is not None:
+        rules["width"] = F.length(trimmed(cell)) > c.width
+    if c.kind == S.DECIMAL:
+        rules["precision"] = is_number(cell) & parse_decimal(cell, c.dtype).isNull()
+    elif c.kind == S.INT:
+        wide = wide_number(cell)
+        rules["fraction"] = is_number(cell) & wide.isNotNull() & (wide != F.floor(wide))
+    return rules
 
-    def rule(cond: Column, col: S.Column, name: str) -> Column:
-        return F.when(cond, F.struct(F.lit(col.name).alias("column_name"), F.col(col.name).alias("value"),
-                                     F.lit(name).alias("rule")))
 
-    for c in table.columns:
-        cell = F.col(c.name)
-        if c.width is not None:
-            found.append(rule(F.length(trimmed(cell)) > c.width, c, "width"))
-        if c.kind == S.DECIMAL:
-            found.append(rule(is_number(cell) & parse_decimal(cell, c.dtype).isNull(), c, "precision"))
-        elif c.kind == S.INT:
-            wide = wide_number(cell)
-            whole = wide == F.floor(wide)
-            found.append(rule(is_number(cell) & wide.isNotNull() & ~whole, c, "fraction"))
-            found.append(rule(is_number(cell) & (wide.isNull() | (whole & wide.try_cast("int").isNull())), c,
-                              "precision"))
-    return found
+def _cell_violations(table: S.Table) -> list[Column]:
+    return [
+        F.when(broken, F.struct(F.lit(c.name).alias("column_name"), F.col(c.name).alias("value"), F.lit(rule).alias("rule")))
+        for c in table.columns
+        for rule, broken in _broken_rules(c).items()
+    ]
 
 
 def violation_count(table: S.Table) -> Column:
@@ -97,6 +96,31 @@ def violations(raw: DataFrame, table: S.Table, distinct: bool = True) -> DataFra
     )
 
 
+def typing_losses(raw: DataFrame, table: S.Table) -> DataFrame:
+    """Cells with content that typing turns into NULL, or into false in a flag column: one row per column and value.
+
+    Cells that break a rule are left out, since they stop the load instead.
+    """
+    lost = []
+    for c in table.columns:
+        if c.kind == S.TEXT:
+            continue
+        text = strip_text(c.name)
+        if c.kind == S.FLAG:
+            gone = ~F.coalesce(wide_number(c.name).isin(0, 1), F.lit(False)) & ~F.lower(text).isin("true", "false")
+        else:
+            gone = type_cell(c).isNull()
+        for broken in _broken_rules(c).values():
+            gone = gone & ~F.coalesce(broken, F.lit(False))
+        lost.append(F.when(text.isNotNull() & gone, F.struct(F.lit(c.name).alias("column_name"), text.alias("value"))))
+    return (
+        distinct_rows(raw, table)
+        .select(F.inline(F.array_compact(F.array(*lost))))
+        .groupBy(F.lit(table.name).alias("table_name"), "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("cells"))
+    )
+
+
 def key_duplicates(raw: DataFrame, table: S.Table) -> DataFrame:
     """Trimmed keys carried by two or more distinct raw rows.
 

@@ -182,6 +182,47 @@ def revenue_by_brand_year(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many customers of each month of signup order in that month and in every later one.
+
+    Orders are summed per customer and month before they meet the customers. The grid has a row for every month up to
+    that of the latest order, also where nobody ordered.
+    """
+    members = (
+        customers.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id").agg(month_start(F.min("signup_date")).alias("cohort_month"))
+        .where(F.col("cohort_month").isNotNull())
+    )
+    last = orders.agg(month_start(F.max("order_date"))).scalar()
+    months = F.when(F.col("last") >= F.col("cohort_month"), F.sequence(F.lit(0), _months("cohort_month", "last")))
+    grid = (
+        members.groupBy("cohort_month").agg(_n().alias("cohort_size")).withColumn("last", last)
+        .select("cohort_month", "cohort_size", F.explode(months).alias("month_number"))
+    )
+    monthly = (
+        orders.where(F.col("order_date").isNotNull())
+        .groupBy("customer_id", month_start("order_date").alias("month"))
+        .agg(_n().alias("n"), F.sum("total_amount").alias("amount"))
+    )
+    active = (
+        monthly.join(members, "customer_id")
+        .groupBy("cohort_month", _months("cohort_month", "month").alias("month_number"))
+        .agg(_n().alias("active_customers"), F.sum("n").alias("orders"), F.sum("amount").alias("revenue"))
+    )
+    active_customers = F.coalesce("active_customers", F.lit(0)).cast("long")
+    return grid.join(active, ["cohort_month", "month_number"], "left").select(
+        "cohort_month", "month_number", "cohort_size",
+        active_customers.alias("active_customers"),
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("revenue", F.lit(0)).cast(REVENUE).alias("revenue"),
+        (active_customers / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def _months(start: str, end: str) -> Column:
+    return F.months_between(end, start).cast("int")
+
+
 def customers_by_age_group(customers: DataFrame, orders: DataFrame) -> DataFrame:
     counts = orders_by_customer(orders).select("customer_id", "n")
     return (
@@ -233,16 +274,18 @@ def slice_orders(orders: DataFrame, products: DataFrame, selected: DataFrame, ye
     return out
 
 
+def customers_in_slice(selected: DataFrame, sliced: DataFrame, year: int | None, brand: str | None) -> DataFrame:
+    """Selected customers who signed up in the year and, under a brand, have an order in the slice."""
+    out = selected if year is None else selected.where(F.year("signup_date") == year)
+    return out if brand is None else out.join(sliced.select("customer_id"), "customer_id", "left_semi")
+
+
 def kpis_for_slice(customers: DataFrame, orders: DataFrame, products: DataFrame, age_group_value: str | None = None,
                    city: str | None = None, year: int | None = None, brand: str | None = None) -> DataFrame:
     """The six headlines under four optional slicers combined with AND."""
     selected = select_customers(customers, age_group_value, city)
     sliced = slice_orders(orders, products, selected, year, brand)
-    in_slice = selected
-    if year is not None:
-        in_slice = in_slice.where(F.year("signup_date") == year)
-    if brand is not None:
-        in_slice = in_slice.join(sliced.select("customer_id"), "customer_id", "left_semi")
+    in_slice = customers_in_slice(selected, sliced, year, brand)
     per_customer = orders_by_customer(sliced)
     rated = _rated_orders(sliced, products)
     rows = (

@@ -42,6 +42,9 @@ DELIVERY_STATUSES = ["Delivered", "In Transit", "Delayed", "Returned"]
 FEEDBACK = ["Good", "Average", "Poor", "Excellent"]
 
 
+KEY_PREFIX = {"customers": "CUST", "products": "PROD", "orders": "ORD", "payments": "PAY", "delivery": "DEL"}
+
+
 class Draws:
     """Deterministic uniform draws keyed by a row-number column."""
 
@@ -78,16 +81,32 @@ def _text(c: Column) -> Column:
     return c.cast("string")
 
 
+#: Lists that may be replaced by the values of a real shop.
+VALUES = {"city": CITIES, "category": CATEGORIES, "brand": BRANDS, "payment_type": PAYMENT_TYPES, "delivery_partner": PARTNERS}
+
+
 class ShopGenerator:
+    """``values`` replaces the lists of ``VALUES`` by column name."""
+
     def __init__(self, spark: SparkSession, customers: int, products: int, orders: int, seed: int = 42,
-                 clean_ratio: float = 0.9, as_of: date = date(2026, 12, 31)):
+                 clean_ratio: float = 0.9, as_of: date = date(2026, 12, 31), values: dict[str, list[str]] | None = None):
         self.spark, self.n_c, self.n_p, self.n_o = spark, customers, products, orders
         self.d, self.clean = Draws(seed), clean_ratio
         self.as_of = F.lit(as_of)
+        self.values = VALUES | (values or {})
 
     def _rows(self, n: int) -> DataFrame:
         return self.spark.range(1, n + 1).withColumnRenamed("id", "i")
 
+    def draws(self) -> dict[str, DataFrame]:
+        """Per table, each row's number, key and the one draw that decides whether the whole row is clean."""
+        sizes = {"customers": self.n_c, "products": self.n_p, "orders": self.n_o, "payments": self.n_o, "delivery": self.n_o}
+        return {
+            name: self._rows(n).select(F.col("i").alias("row_number"), pad_id(KEY_PREFIX[name], F.col("i")).alias("row_key"),
+                                       (~self.d.dirty(F.col("i"), name, self.clean)).alias("clean"))
+            for name, n in sizes.items()
+        }
+
     def signup(self, cust: Column) -> Column:
         return F.when(~self.d.dirty(cust, "customers", self.clean),
                       self.d.date_between(cust, "signup", F.lit(START), self.as_of))
@@ -118,7 +137,7 @@ class ShopGenerator:
             F.when(~dirty, first).alias("first_name"),
             F.when(~dirty, last).alias("last_name"),
             F.when(dirty, bad_email).otherwise(email).alias("email"),
-            F.when(~dirty, d.pick(i, "city", CITIES)).alias("city"),
+            F.when(~dirty, d.pick(i, "city", self.values["city"])).alias("city"),
             _text(self.signup(i)).alias("signup_date"),
             _text(F.when(dirty, d.int_between(i, "age_bad", 100, 999)).otherwise(d.int_between(i, "age", 18, 70))).alias("age"),
             _text(F.when(~dirty, d.int_between(i, "score", 1, 10))).alias("customer_satisfaction_score"),
@@ -133,13 +152,13 @@ class ShopGenerator:
         return self._rows(self.n_p).select(
             pad_id("PROD", i).alias("product_id"),
             F.when(dirty, F.lit("***")).otherwise(name).alias("name"),
-            F.when(~dirty, d.pick(i, "category", CATEGORIES)).alias("category"),
+            F.when(~dirty, d.pick(i, "category", self.values["category"])).alias("category"),
             F.format_string("%.2f", price).alias("price"),
             _text(F.when(~dirty, d.int_between(i, "stock", 0, 500))).alias("stock"),
             _text(F.when(~dirty, F.round(F.lit(1.0) + d.u(i, "rating") * 4.0, 1))).alias("rating"),
             _text(F.when(~dirty, d.int_between(i, "discount", 0, 50))).alias("discount_percent"),
             _text(F.when(~dirty, F.round(d.u(i, "returns") * 10.0, 1))).alias("return_rate"),
-            F.when(~dirty, d.pick(i, "brand", BRANDS)).alias("brand"),
+            F.when(~dirty, d.pick(i, "brand", self.values["brand"])).alias("brand"),
         )
 
     def orders(self) -> DataFrame:
@@ -156,7 +175,7 @@ class ShopGenerator:
             F.when(~dirty, pad_id("PROD", d.int_between(i, "order_product", 1, self.n_p))).alias("product_id"),
             _text(self.order_date(i)).alias("order_date"),
             F.format_string("%.2f", amount).alias("total_amount"),
-            F.when(~dirty, d.pick(i, "pay_type", PAYMENT_TYPES)).alias("payment_type"),
+            F.when(~dirty, d.pick(i, "pay_type", self.values["payment_type"])).alias("payment_type"),
             F.when(dirty, F.lit("***")).otherwise(d.pick(i, "status", ORDER_STATUSES)).alias("order_status"),
             flag("repeat", 0.3).alias("repeat_customer"),
             flag("cancel", 0.1).alias("cancellation_flag"),
@@ -169,7 +188,7 @@ class ShopGenerator:
             pad_id("PAY", i).alias("payment_id"),
             F.when(~dirty, pad_id("ORD", i)).alias("order_id"),
             _text(self.payment_date(i)).alias("paymnt_date"),
-            F.when(dirty, F.lit("***")).otherwise(d.pick(i, "pay_type2", PAYMENT_TYPES)).alias("payment_type"),
+            F.when(dirty, F.lit("***")).otherwise(d.pick(i, "pay_type2", self.values["payment_type"])).alias("payment_type"),
             F.when(~dirty, d.pick(i, "pay_status", PAYMENT_STATUSES)).alias("payment_status"),
             F.when(~dirty, F.when(d.u(i, "refund") < 0.05, F.lit("1")).otherwise(F.lit("0"))).alias("refund_flag"),
         )
@@ -182,7 +201,7 @@ class ShopGenerator:
             pad_id("DEL", i).alias("delivery_id"),
             F.when(~dirty, pad_id("ORD", i)).alias("order_id"),
             _text(F.when(~dirty, d.date_between(i, "deliver_date", p, self.as_of))).alias("deliver_date"),
-            F.when(~dirty, d.pick(i, "partner", PARTNERS)).alias("delivery_partner"),
+            F.when(~dirty, d.pick(i, "partner", self.values["delivery_partner"])).alias("delivery_partner"),
             F.when(dirty, F.lit("***")).otherwise(d.pick(i, "del_status", DELIVERY_STATUSES)).alias("delivery_status"),
             F.when(~dirty, d.pick(i, "feedback", FEEDBACK)).alias("customer_feedback"),
         )
@@ -194,4 +213,4 @@ class ShopGenerator:
 
 def write_tabs(tabs: dict[str, DataFrame], folder: str) -> None:
     for name, df in tabs.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{S.BY_NAME[name].tab}")
+        df.write.mode("overwrite").parquet(f"{folder}/{S.BY_NAME[name].tab}.parquet")

@@ -135,6 +135,19 @@ def tag(df: DataFrame, table: S.Table, rules: tuple[Rule, ...]) -> DataFrame:
     return df.select(*table.names, reason.alias(REASON)).withColumn(OUTCOME, outcome_of(F.col(REASON)))
 
 
+def parent_rows(silver: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """The silver rows that decide about a child table's rows: the parent's key and date.
+
+    Every silver payment belongs to a silver order, so for deliveries both are stacked: an order without a payment
+    still counts as found.
+    """
+    if name == "delivery":
+        unpaid = silver["orders"].select("order_id", F.lit(None).cast(T.DateType()).alias("paymnt_date"))
+        return unpaid.unionByName(silver["payments"].select("order_id", "paymnt_date"))
+    parent = {"orders": "customers", "payments": "orders"}[name]
+    return silver[parent].select(PARENT_KEY[name], PARENT_DATE[name])
+
+
 def parent_lookup(rows: DataFrame, key: str, date: str | None) -> DataFrame:
     """One row per parent key with the latest parent date (partial aggregation)."""
     d = F.max(date) if date else F.lit(None).cast(T.DateType())
@@ -225,23 +238,10 @@ class Cleaning:
             return tag(self._stripped("customers"), S.CUSTOMERS, CUSTOMER_RULES)
         if name == "products":
             return tag(self._stripped("products"), S.PRODUCTS, PRODUCT_RULES)
-        if name == "orders":
-            lookup = parent_lookup(self.silver("customers"), "customer_id", "signup_date")
-            child = attach_parent(self._stripped("orders"), lookup, "customer_id", self._hot.get("orders"))
-            return tag(child, S.ORDERS, ORDER_RULES)
-        if name == "payments":
-            lookup = parent_lookup(self.silver("orders"), "order_id", "order_date")
-            child = attach_parent(self._stripped("payments"), lookup, "order_id", self._hot.get("payments"))
-            return tag(child, S.PAYMENTS, PAYMENT_RULES)
-        if name == "delivery":
-            # Every silver payment belongs to a silver order, so one aggregation over
-            # both gives each silver order its latest payment date.
-            order_keys = self.silver("orders").select("order_id", F.lit(None).cast(T.DateType()).alias("paymnt_date"))
-            paid = order_keys.unionByName(self.silver("payments").select("order_id", "paymnt_date"))
-            lookup = parent_lookup(paid, "order_id", "paymnt_date")
-            child = attach_parent(self._stripped("delivery"), lookup, "order_id", self._hot.get("delivery"))
-            return tag(child, S.DELIVERY, DELIVERY_RULES)
-        raise KeyError(name)
+        key, date = PARENT_KEY[name], PARENT_DATE[name]
+        lookup = parent_lookup(parent_rows(self.silver_tables(), name), key, date)
+        child = attach_parent(self._stripped(name), lookup, key, self._hot.get(name))
+        return tag(child, S.BY_NAME[name], RULES[name])
 
     def tagged_table(self, name: str) -> DataFrame:
         if name not in self._tagged:

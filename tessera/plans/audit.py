@@ -35,6 +35,10 @@ def new_rejections(spark: SparkSession, tabs_dir: str) -> DataFrame:
     return A.new_rejections(current, quarantine_log(spark, tabs_dir))
 
 
+def quarantine_followup(spark: SparkSession, tabs_dir: str) -> DataFrame:
+    return A.quarantine_followup(quarantine_log(spark, tabs_dir), cleaning(spark, tabs_dir).tagged)
+
+
 def approx_active_customers_by_month(spark: SparkSession, tabs_dir: str) -> DataFrame:
     return D.approx_active_customers_by_month(silver_tables(spark, tabs_dir)["orders"])
 

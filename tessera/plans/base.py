@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera import schemas as S
 from tessera.operators import bronze as B
 from tessera.operators import gold as G
+from tessera.operators import orders as O
 from tessera.operators import quality as Q
 from tessera.sources.published import Published
 from tessera.sources.tabs import read_tab
@@ -85,5 +86,17 @@ def gold_tables(spark: SparkSession, tabs_dir: str) -> Mapping[str, DataFrame]:
     return Q.LazyTables(list(build), lambda name: published.table(name, _tabs(name), G.GOLD_SCHEMAS[name], build[name]))
 
 
+def order_facts(spark: SparkSession, tabs_dir: str) -> tuple[DataFrame, str]:
+    """The published table of orders with all that belongs to them, and the folder for its CSV export."""
+    published = Published(spark, tabs_dir)
+    s = _cleaning(published).silver_tables()
+
+    def build() -> DataFrame:
+        return O.order_facts(s["customers"], s["products"], s["orders"], s["payments"], s["delivery"])
+
+    table = published.table("order_facts", tuple(t.tab for t in S.ALL_TABLES), O.ORDER_FACTS_SCHEMA, build)
+    return table, published.export("order_facts")
+
+
 def run_time() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)

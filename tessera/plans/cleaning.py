@@ -40,6 +40,11 @@ def bronze_violations(spark: SparkSession, tabs_dir: str) -> DataFrame:
     return B.union_all([B.violations(raw[t.name], t) for t in S.ALL_TABLES])
 
 
+def typing_losses(spark: SparkSession, tabs_dir: str) -> DataFrame:
+    raw = raw_tabs(spark, tabs_dir)
+    return B.union_all([B.typing_losses(raw[t.name], t) for t in S.ALL_TABLES])
+
+
 def key_duplicates(spark: SparkSession, tabs_dir: str) -> DataFrame:
     raw = raw_tabs(spark, tabs_dir)
     return B.union_all([B.key_duplicates(raw[t.name], t) for t in S.ALL_TABLES])

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import dashboard as D
+from tessera.operators.dashboard_page import dashboard_page as page
+from tessera.operators.dashboard_page import largest_brand
 from tessera.plans.base import gold_tables, silver_tables
+from tessera.sources.store import materialized
 
 # Slicer values of the sample slice; None means no filter.
 SAMPLE_SLICE = {"age_group_value": "26-35", "city": "Harlow Bay", "year": 2024, "brand": None}
@@ -102,3 +105,15 @@ def customers_by_age_group(spark: SparkSession, tabs_dir: str) -> DataFrame:
 def satisfaction_by_city(spark: SparkSession, tabs_dir: str) -> DataFrame:
     s = _s(spark, tabs_dir)
     return D.satisfaction_by_city(s["customers"], s["orders"])
+
+
+def cohort_retention(spark: SparkSession, tabs_dir: str) -> DataFrame:
+    s = _s(spark, tabs_dir)
+    return D.cohort_retention(s["customers"], s["orders"])
+
+
+def dashboard_page(spark: SparkSession, tabs_dir: str) -> DataFrame:
+    """The page for customers aged 26 to 35, the year 2024 and the largest brand."""
+    s = _s(spark, tabs_dir)
+    return page(s["customers"], s["products"], s["orders"], s["delivery"], materialized, age_group_value="26-35", year=2024,
+                brand=largest_brand(s["products"]))

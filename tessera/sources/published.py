@@ -50,3 +50,7 @@ class Published:
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             build().write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(schema).parquet(path)
+
+    def export(self, name: str) -> str:
+        """The folder of a table's CSV export, the same for every version."""
+        return f"{self._root}/export/{name}"

@@ -91,16 +91,17 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, version, name))
 
-    def commit(self, layer: str, version: str):
+    def commit(self, version: str, *layers: str):
+        """Makes the version current in all given layers at once: the records are one file."""
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        rec = self.spark.createDataFrame([(layer, version, now)], _COMMIT_SCHEMA)
+        rec = self.spark.createDataFrame([(layer, version, now) for layer in layers], _COMMIT_SCHEMA)
         rec.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
     def reset(self, layer: str, version: str, schemas: dict[str, T.StructType]) -> None:
         """Publishes a version of ``layer`` holding only empty tables of the given schemas."""
         for name, schema in schemas.items():
             self.write(layer, version, name, self.spark.createDataFrame([], schema))
-        self.commit(layer, version)
+        self.commit(version, layer)
 
     def current_version(self, layer: str) -> str | None:
         if not path_exists(self.spark, f"{self.root}/_commits"):
