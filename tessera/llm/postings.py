@@ -22,7 +22,7 @@ _ROWS, _MOST = 1 << 15, (1 << 15) - 1
 def chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Joins rows until ``column`` holds ``limit`` bytes; each chunk comes with a number for its first row, unique in
     the job. A longer text makes a chunk of its own."""
-    first, held, nbytes, rows = TaskContext.get().partitionId() << 40, [], 0, 0
+    first, held, nbytes, rows = TaskContext.get().partitionId() << 28, [], 0, 0
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
         start = 0

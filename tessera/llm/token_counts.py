@@ -22,16 +22,11 @@ from pyspark.sql import types as T
 from tessera.llm.common import arrow_schema, batch_of, text_rows
 from tessera.llm.postings import chunks, lists
 
-FREQUENCIES = T.StructType(
-    [
-        T.StructField("pretoken", T.StringType()),
-        T.StructField("first", T.LongType()),
-        T.StructField("rows", T.ArrayType(T.ShortType(), False)),
-        T.StructField("counts", T.ArrayType(T.ShortType(), False)),
-        # Only in each chunk's row of the empty pre-token, which every document has:
-        T.StructField("docs", T.ArrayType(T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_bytes", T.LongType())]))),
-    ]
-)
+#: Only in each chunk's row of the empty pre-token, which every document has.
+_DOCS = T.StructField("docs", T.ArrayType(T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_bytes", T.LongType())])))
+_ROWS = T.StructField("rows", T.ArrayType(T.ShortType(), False))
+FREQUENCIES = T.StructType([T.StructField("pretoken", T.StringType()), T.StructField("first", T.LongType()), _ROWS, _DOCS])
+TOKENS = T.StructType([T.StructField("first", T.LongType()), _ROWS, T.StructField("tokens", T.ArrayType(T.ShortType(), False)), _DOCS])
 PRETOKENS = T.StructType([T.StructField("pretoken", T.StringType())])
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
@@ -40,6 +35,8 @@ _SPACE = r"[\t-\r\x{85}\p{Z}]"
 _HARD = f"{_SPACE} (?:{_SPACE}|$)|\x00"
 _WORD_EDGE = re.compile(r"(?<=\S)(?= \S)")
 _tokenizers: dict[str, object] = {}
+#: Occurrences of pre-tokens that a task holds before it adds them up.
+_HELD = 1 << 22
 
 
 def check_tokenizer(path: str) -> None:
@@ -88,12 +85,42 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, words = pretokens(texts)
         distinct = _in_order(pc.unique(words))
         codes = pc.index_in(words, distinct).to_numpy().astype(np.int64)
-        keys, counts = np.unique(codes * n + rows, return_counts=True)
-        _, in_rows, times = lists(keys // n, keys % n, counts)
-        yield batch_of(schema, [distinct, np.full(len(distinct), first), in_rows, times, pa.nulls(len(distinct))])
+        # A row stands in a pre-token's list as often as the pre-token stands in it.
+        keys, ends = np.sort(codes * n + rows), np.cumsum(np.bincount(codes))
+        listed = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array((keys % n).astype(np.int16)))
+        yield batch_of(schema, [distinct, np.full(len(distinct), first), listed, pa.nulls(len(distinct))])
         sizes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
         every = pa.StructArray.from_arrays([chunk.column("doc_id"), sizes], ["doc_id", "n_bytes"])
-        yield batch_of(schema, [[""], [first], [np.arange(n)], [np.zeros(n)], pa.ListArray.from_arrays([0, n], every)])
+        yield batch_of(schema, [[""], [first], [np.arange(n)], pa.ListArray.from_arrays([0, n], every)])
+
+
+def _sum_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the pieces of each document as far as they have come together in this task."""
+    schema, held, size = arrow_schema(TOKENS), [], 0
+
+    def summed() -> pa.RecordBatch:
+        keys, where = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+        tokens = np.bincount(where, np.concatenate([n for _, n in held])).astype(np.int64)
+        some = tokens > 0
+        _, rows, counts = lists(keys[some] >> 15, keys[some] & 0x7FFF, tokens[some])
+        firsts = np.unique(keys[some] >> 15)
+        return batch_of(schema, [firsts, rows, counts, pa.nulls(len(firsts))])
+
+    for batch in batches:
+        first, pieces, rows, docs = batch.columns
+        named = docs.is_valid()
+        if pc.any(named).as_py():
+            kept = batch.filter(named)
+            none = pa.array([np.zeros(len(r)) for r in kept.column("rows").to_pylist()], pa.list_(pa.int16()))
+            yield batch_of(schema, [kept.column("first"), kept.column("rows"), none, kept.column("docs")])
+        n = pc.list_value_length(rows).to_numpy()
+        held.append((np.repeat(first.to_numpy(), n) << 15 | rows.flatten().to_numpy(), np.repeat(pieces.to_numpy(), n)))
+        size += len(held[-1][0])
+        if size >= _HELD:
+            yield summed()
+            held, size = [], 0
+    if size:
+        yield summed()
 
 
 def pieces_with(path: str):
@@ -123,15 +150,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     texts = text_rows(docs, id_col, text_col)
     distinct = texts.select("text").mapInArrow(_distinct, PRETOKENS).distinct()
     pieces = distinct.withColumn("pieces", pieces_with(tokenizer_file)("pretoken"))
-    found = texts.mapInArrow(_frequencies, FREQUENCIES).join(pieces, "pretoken")
-    lists_of = F.arrays_zip("rows", "counts", F.coalesce("docs", F.array()).alias("docs"))
+    found = texts.mapInArrow(_frequencies, FREQUENCIES).join(pieces, "pretoken").select("first", "pieces", "rows", "docs")
+    sums = found.mapInArrow(_sum_tokens, TOKENS).repartition("first")
     return (
-        found.select("first", "pieces", F.explode(lists_of).alias("e"))
-        .groupBy((F.col("first") + F.col("e.rows")).alias("row"))
-        .agg(
-            F.max("e.docs.doc_id").alias("doc_id"),
-            F.max("e.docs.n_bytes").alias("n_bytes"),
-            F.sum(F.col("pieces") * F.col("e.counts")).alias("n_tokens"),
-        )
-        .drop("row")
+        sums.select("first", F.explode(F.arrays_zip("rows", "tokens", F.coalesce("docs", F.array()).alias("docs"))).alias("e"))
+        .groupBy("first", F.col("e.rows").alias("row"))
+        .agg(F.max("e.docs.doc_id").alias("doc_id"), F.max("e.docs.n_bytes").alias("n_bytes"), F.sum("e.tokens").alias("n_tokens"))
+        .drop("first", "row")
     )
