@@ -27,6 +27,7 @@ _DOCS = T.StructField("docs", T.ArrayType(T.StructType([T.StructField("doc_id",
 _ROWS = T.StructField("rows", T.ArrayType(T.ShortType(), False))
 FREQUENCIES = T.StructType([T.StructField("pretoken", T.StringType()), T.StructField("first", T.LongType()), _ROWS, _DOCS])
 TOKENS = T.StructType([T.StructField("first", T.LongType()), _ROWS, T.StructField("tokens", T.ArrayType(T.ShortType(), False)), _DOCS])
+COUNTS = T.StructType([T.StructField(name, T.LongType()) for name in ("doc_id", "n_bytes", "n_tokens")])
 PRETOKENS = T.StructType([T.StructField("pretoken", T.StringType())])
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
@@ -123,6 +124,27 @@ def _sum_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield summed()
 
 
+def _per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the sums of each chunk, whose rows follow each other, as one vector with a place for each document."""
+    schema, chunk, docs, tokens = arrow_schema(COUNTS), None, None, np.zeros(1 << 15, np.int64)
+
+    def counted() -> pa.RecordBatch:
+        return batch_of(schema, [*docs.flatten(), tokens[: len(docs)]])
+
+    for batch in batches:
+        for k, first in enumerate(batch.column("first").to_pylist()):
+            if first != chunk:
+                if docs is not None:
+                    yield counted()
+                chunk, docs = first, None
+                tokens[:] = 0
+            _, rows, sums, named = (column[k] for column in batch.columns)
+            np.add.at(tokens, rows.values.to_numpy(), sums.values.to_numpy())
+            docs = named.values if named.is_valid else docs
+    if docs is not None:
+        yield counted()
+
+
 def pieces_with(path: str):
     """A column function: the number of tokens that the tokenizer file makes of each text."""
 
@@ -151,10 +173,5 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     distinct = texts.select("text").mapInArrow(_distinct, PRETOKENS).distinct()
     pieces = distinct.withColumn("pieces", pieces_with(tokenizer_file)("pretoken"))
     found = texts.mapInArrow(_frequencies, FREQUENCIES).join(pieces, "pretoken").select("first", "pieces", "rows", "docs")
-    sums = found.mapInArrow(_sum_tokens, TOKENS).repartition("first")
-    return (
-        sums.select("first", F.explode(F.arrays_zip("rows", "tokens", F.coalesce("docs", F.array()).alias("docs"))).alias("e"))
-        .groupBy("first", F.col("e.rows").alias("row"))
-        .agg(F.max("e.docs.doc_id").alias("doc_id"), F.max("e.docs.n_bytes").alias("n_bytes"), F.sum("e.tokens").alias("n_tokens"))
-        .drop("first", "row")
-    )
+    sums = found.mapInArrow(_sum_tokens, TOKENS).repartition("first").sortWithinPartitions("first")
+    return sums.mapInArrow(_per_document, COUNTS)
