@@ -25,8 +25,10 @@ from pyspark.sql import types as T
 from tessera.llm.common import arrow_schema, batch_of, utf8
 from tessera.sources.store import materialized
 
+#: A comment, a tag or a declaration. One that never ends reaches to the end of the page, as in browsers, so each
+#: character is read once.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*+(?:>|\Z)", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -46,6 +48,8 @@ BLOCKS = {
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "legend",
     "li", "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
 }
+#: Elements that a site uses for boxes of its own within an article, if they also have a class, id or role.
+BOXES = {"details", "div", "dl", "fieldset", "header", "ol", "section", "table", "ul"}
 _PRIME, _ROOT = (1 << 61) - 1, 1_000_003
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -77,6 +81,7 @@ class Page:
     def __init__(self, source: str):
         self.blocks: list[tuple[str, bool, list[int]]] = []
         self.spans: dict[int, tuple[int, int]] = {}  # first and last token of each element
+        self.boxes: dict[int, str] = {}  # elements that may be template, with what tells them apart besides their content
         self.tokens: list[str] = []
         self.stack: list[tuple[str, int, bool, bool]] = []  # tag, element, left out, in the article
         self.text: list[str] = []
@@ -138,6 +143,10 @@ class Page:
             return
         outer = self.stack[-1] if self.stack else ("", 0, False, False)
         article = outer[3] or tag in ("article", "main")
+        if not article:
+            self.boxes[len(self.spans)] = ""
+        elif tag in BOXES and (names := [m[0] for m in _NAMES.finditer(attributes)]):
+            self.boxes[len(self.spans)] = " ".join([*(s[0] for s in self.stack), tag, *names])
         self.spans[len(self.spans)] = (len(self.tokens), -1)
         self.stack.append((tag, len(self.spans) - 1, outer[2] or _left_out(tag, attributes, outer[3]), article))
         self.tokens.append(f"<{tag}>")
@@ -154,12 +163,17 @@ class Page:
                 break
 
     def subtree_hashes(self) -> dict[int, int]:
-        """A 61-bit polynomial hash of each element's tokens, taken from sums over the whole page."""
+        """A 61-bit polynomial hash of the tokens of each element that may be template, taken from sums over the whole
+        page. Within an article, the element's place and names count as well."""
         sums = [0]
         for token in self.tokens:
-            own = int.from_bytes(hashlib.blake2b(token.strip().encode(), digest_size=7).digest(), "big")
-            sums.append((sums[-1] * _ROOT + own + 1) % _PRIME)
-        return {e: (sums[b] - sums[a] * pow(_ROOT, b - a, _PRIME)) % _PRIME for e, (a, b) in self.spans.items()}
+            sums.append((sums[-1] * _ROOT + _hash(token.strip()) + 1) % _PRIME)
+        spans = {e: (*self.spans[e], _hash(box) if box else 0) for e, box in self.boxes.items()}
+        return {e: (sums[b] - sums[a] * pow(_ROOT, b - a, _PRIME) + box) % _PRIME for e, (a, b, box) in spans.items()}
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=7).digest(), "big")
 
 
 def content_key(texts: list[str], marked: bool) -> int:
@@ -191,7 +205,7 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = page.subtree_hashes() if main else {}
             held: dict[int, list[int]] = {}
             for k, (_, _, around) in enumerate(main):
-                for e in around:
+                for e in filter(page.boxes.__contains__, around):
                     held.setdefault(e, [k, k])[1] = k
             # Where one element holds another with the same blocks, the inner one recurs at least as often.
             inner = {tuple(held[e]): e for e in sorted(held)}
@@ -209,7 +223,8 @@ def main_text(
     """Per page: ``page_id``, ``url`` and ``text``, the blocks of the article joined by line breaks.
 
     A subtree is template if it occurs on at least ``min_pages`` different pages of its host, however many the host has:
-    the menu of one section is template too. Copies of a page and versions of an article count once. Null, empty and
+    the menu of one section is template too. Within a marked article only boxes can be template, that is, grouping elements
+    with a class, id or role; its headings and paragraphs always stay. Copies of a page and versions of an article count once. Null, empty and
     textless pages have an empty text; a null address is a host of its own. Repeated pages keep their rows and other
     columns are ignored.
     """

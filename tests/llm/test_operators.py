@@ -1,6 +1,7 @@
 """The corpus operators against brute force on small rows. All texts and personal data here are made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -173,6 +174,23 @@ def test_main_text_leaves_out_the_template_within_marked_articles(spark):
     }
 
 
+def test_headings_and_paragraphs_of_an_article_stay_however_often_they_recur(spark):
+    """Made-up pages: all articles share their title and a sentence, and hold the same box under two names."""
+    body = "<h1>Daily news</h1><div><p>Text {0} of</p><p>Read on.</p></div><div class={1}><p>Own {0}</p><p>Box</p></div>"
+    pages = [(k, f"http://a.example/{k}", f"<main>{body.format(f'w{k} v{k} u{k}', 'part')}<div id=kasten>Shop</div></main>") for k in range(8)]
+    found = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        k: f"Daily news\nText w{k} v{k} u{k} of\nRead on.\nOwn w{k} v{k} u{k}\nBox" for k in range(8)
+    }
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '", "<!-", '<a b="'])
+def test_unclosed_markup_takes_linear_time(part):
+    start = time.process_time()
+    page_text.Page("One" + part * 300_000)
+    assert time.process_time() - start < 5
+
+
 def test_main_text_leaves_out_the_menu_of_each_section_of_a_large_host(spark):
     """Made-up pages: twenty sections of one host, each with its own menu on a twentieth of the pages."""
     rows = [(k, f"http://big.example/{k}", f"<div>Section {k % 20}</div><p>Text {k}</p>") for k in range(400)]
