@@ -1,42 +1,33 @@
 """Documents linked by the Jaccard similarity of their word shingles, found with PartEnum signatures.
 
-Two sets that are similar enough differ in at most ``k`` elements, where ``k`` follows from their sizes. So the domain
-of shingles is cut into more than ``k`` ranges: at least one range must hold the same elements in both sets, and the
-hash of a range's elements is a signature that both share. Sizes are grouped into bands, each with its own ``k``; a
-set signs for its own band and, if a similar set could lie there, for the next.
-
-A range without elements says nothing. Each band therefore has ``spare`` more ranges than it needs, and only sets with
-more empty ranges than that (a few in ten thousand) also share one signature of sparse sets. What a set has left to
-spare serves against common passages, which fill a few ranges of many unrelated documents: a set does without its most
-common signatures as long as they are no more than it can spare, since a similar set must share another one with it.
-
-Sets with a common signature are candidates, and only links between different components matter. Each round compares
-the members of a signature with a few of their own, first by a small parity sketch that can only underrate
-a difference, then exactly; more are taken in each round, and members already in one component are never compared. So a thousand copies of a text cost a thousand comparisons, and no link between components is lost.
+Sets of shingles with a common signature are candidates, and only links between different components matter. First,
+every member of a signature is compared with the group's first document, which the others were likely copied from; a
+thousand copies of a text cost a thousand comparisons. What then still shares a signature across components mostly
+just misses the limit. Only these sets sign once more, by fine ranges, and do without as many of the most common ones
+as they can spare. Each round compares the members of a remaining signature with a few of their own, and more in each
+round, until no signature joins different components. So no link between components is lost.
+
+A comparison starts with a small parity sketch that can only underrate a difference, then is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache
-from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.common import arrow_schema, batch_of, text_rows, utf8
 from tessera.llm.components import components
+from tessera.llm.partenum import fine_signatures, signatures
 from tessera.llm.words import mixed, run_hashes, word_hashes
 from tessera.sources.store import materialized
 
 #: A text that is compared with very many others is sent to this many tasks at most.
 TASKS_PER_TEXT = 1024
-#: A signature of more documents is common.
-COMMON = 8
 
 _SETS = T.StructType(
     [
@@ -46,7 +37,8 @@ _SETS = T.StructType(
         T.StructField("sketch", T.BinaryType()),
     ]
 )
-_SIGNED = T.StructType([T.StructField(c, T.LongType()) for c in ("signature", "set_id", "room")])
+_SIGNED = T.StructType([T.StructField(c, T.LongType()) for c in ("signature", "set_id")])
+_FINELY_SIGNED = T.StructType([*_SIGNED, T.StructField("room", T.LongType())])
 _PAIR = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 
 
@@ -73,66 +65,6 @@ def sketch_distance(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-@dataclass(frozen=True)
-class Band:
-    """Sets of ``low`` to ``high`` elements; those of ``smallest`` and more sign for it."""
-
-    number: int
-    low: int
-    high: int
-    smallest: int
-    ranges: int
-    spare: int
-
-
-@cache
-def _band(number: int, low: int, high: int, percent: int) -> Band:
-    differing = 2 * high * (100 - percent) // (100 + percent)
-    smallest = -(-low * percent // 100)
-
-    def risk(spare: int) -> float:
-        """A bound on the chance that more than ``spare`` ranges of a small set are empty."""
-        n, e = differing + 1 + spare, spare + 1
-        if e >= n:
-            return 0.0
-        return exp(min(0.0, lgamma(n + 1) - lgamma(e + 1) - lgamma(n - e + 1) + smallest * log(1 - e / n)))
-
-    spare = next((s for s in range(differing + 2) if risk(s) < 1e-4), min(range(differing + 2), key=risk))
-    if differing:
-        spare += min(differing // 2 + 1, 12)
-    return Band(number, low, high, smallest, differing + 1 + spare, spare)
-
-
-@cache
-def bands_of(size: int, percent: int) -> tuple[Band, ...]:
-    """The bands that a set of this size signs for."""
-    low, number, out = 1, 0, []
-    while low * percent <= size * 100:
-        following = max(low + 1, low * 3 // 2)
-        if size < following:
-            out.append((number, low, following - 1, percent))
-        low, number = following, number + 1
-    return tuple(_band(*b) for b in out)
-
-
-def signatures(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of a set of sorted hashes, each with its band and how many of the band's the set can spare."""
-    out, rooms = [], []
-    values = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(own + np.uint64(1)))])
-    for band in bands_of(len(own), percent) if len(own) else ():
-        edges = np.arange(1, band.ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // band.ranges)
-        cut = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
-        filled = np.flatnonzero(np.diff(cut))
-        label = mixed(filled.astype(np.uint64) + np.uint64(band.number << 32))
-        found = mixed(values[cut[filled + 1]] - values[cut[filled]] + label)
-        room = band.spare - (band.ranges - len(filled))
-        if room < 0:
-            found = np.append(found, mixed(np.array([(band.number << 32) + (1 << 31)], np.uint64)))
-        out.append(found)
-        rooms.append(np.full(len(found), (band.number << 32) + max(room + 1, 0)))
-    return (np.concatenate(out), np.concatenate(rooms)) if out else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-
-
 def _measure(words: int):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = arrow_schema(_SETS)
@@ -152,15 +84,27 @@ def _sign(words: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = arrow_schema(_SIGNED)
         for batch in batches:
-            found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+            found: dict[int, np.ndarray] = {}
             for text in utf8(batch.column("text")):
                 own = shingles(text, words)
                 if len(own) and (key := set_id(own)) not in found:
                     found[key] = signatures(own, percent)
             if found:
-                signed, rooms = (np.concatenate(x) for x in zip(*found.values()))
-                ids = np.repeat(np.array([*found], np.int64), [len(x) for x, _ in found.values()])
-                yield batch_of(schema, [signed.view(np.int64), ids, rooms])
+                ids = np.repeat(np.array([*found], np.int64), [len(x) for x in found.values()])
+                yield batch_of(schema, [np.concatenate([*found.values()]).view(np.int64), ids])
+
+    return sign
+
+
+def _sign_finely(words: int, percent: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = arrow_schema(_FINELY_SIGNED)
+        for batch in batches:
+            for key, text in zip(batch.column("set_id").to_pylist(), utf8(batch.column("text"))):
+                own = shingles(text, words)
+                if set_id(own) == key:  # else another text under the same key
+                    signed, rooms = fine_signatures(own, percent)
+                    yield batch_of(schema, [signed.view(np.int64), np.full(len(signed), key), rooms])
 
     return sign
 
@@ -214,20 +158,31 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, perc
     return ordered.select("a", "b", "text").mapInArrow(_link(words, percent), _PAIR)
 
 
-def _needed(members: DataFrame) -> DataFrame:
-    """Members without the common signatures that a set can spare in its band."""
-    is_common = F.col("n") > COMMON
-    room = F.col("room").bitwiseAND((1 << 32) - 1)
-    keeps = members.groupBy("set_id", "room").agg(F.count_if(is_common).alias("common")).where(F.col("common") >= room)
-    all_of = members.join(keeps.select("set_id", "room"), ["set_id", "room"], "left_semi").where(is_common)
-    return members.where(~is_common).unionByName(all_of).select("signature", "set_id")
+def _with_component(members: DataFrame, component: DataFrame) -> DataFrame:
+    members = members.join(component, "set_id", "left")
+    return members.withColumn("component", F.coalesce("component", "set_id"))
 
 
 def _open_groups(members: DataFrame, component: DataFrame) -> DataFrame:
     """Members with their component, of signatures that still join different components."""
-    members = members.join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed_groups = members.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    return members.join(mixed_groups.where("x != y").select("signature"), "signature")
+    members = _with_component(members, component)
+    groups = members.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    return members.join(groups.where("x != y").select("signature"), "signature")
+
+
+def _needed(signed: DataFrame, component: DataFrame) -> DataFrame:
+    """Finely signed sets without the most common signatures that they can spare.
+
+    Signatures within one component count as the rarest, since they can't lead to a new link.
+    """
+    signed = _with_component(signed, component)
+    groups = signed.groupBy("signature").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")
+    )
+    signed = signed.join(groups.where("x != y").select("signature", "n"), "signature")
+    common_first = Window.partitionBy("set_id", "room").orderBy(F.desc("n"), F.desc("signature"))
+    room = F.col("room").bitwiseAND((1 << 32) - 1)
+    return signed.withColumn("at", F.row_number().over(common_first)).where(F.col("at") > room).select("signature", "set_id")
 
 
 def near_copies(
@@ -243,18 +198,17 @@ def near_copies(
     sets = materialized(docs.mapInArrow(_measure(words), _SETS), "sets")
     by_set = sets.where(F.col("set_id").isNotNull()).groupBy("set_id")
     first = by_set.agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    sizes = first.drop("sketch")
 
     signed = docs.mapInArrow(_sign(words, percent), _SIGNED)
-    shared = signed.groupBy("signature").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"), F.count("*").alias("n"))
-    shared = shared.where("x != y").select("signature", "n")
-    members = _needed(materialized(signed.join(shared, "signature").distinct(), "members"))
-    members = materialized(members.join(first.drop("sketch"), "set_id"), "members")
-    wanted = members.select("set_id").distinct().join(first, "set_id").select("set_id", F.col("first").alias("doc_id"))
+    shared = signed.groupBy("signature").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"))
+    members = signed.join(shared.where("x != y").select("signature"), "signature").distinct()
+    members = materialized(members.join(sizes, "set_id"), "members")
+    wanted = members.select("set_id", F.col("first").alias("doc_id")).distinct()
     texts = materialized(docs.join(wanted, "doc_id").select("set_id", "text"), "texts")
 
-    component, taken = members.select("set_id", F.col("set_id").alias("component")).where("false"), 1
-    while not (members := materialized(_open_groups(members, component), "members")).isEmpty():
-        # The first document of a group is likely the one that the others were copied from.
+    def compared(members: DataFrame, component: DataFrame, taken: int) -> tuple[DataFrame, DataFrame]:
+        """Components after comparing all members with up to ``taken`` of each signature, and those taken."""
         slot = F.pmod(F.xxhash64("set_id", F.lit(taken)), F.lit(taken))
         some = members.groupBy("signature", slot.alias("slot")).agg(F.min(F.struct("first", "set_id", "n_shingles", "component")).alias("s"))
         some = some.select("signature", F.col("s.set_id").alias("a"), F.col("s.n_shingles").alias("n"), F.col("s.component").alias("of_a"))
@@ -262,9 +216,17 @@ def near_copies(
         pairs = members.join(some, "signature").where((F.col("component") != F.col("of_a")) & alike)
         pairs = pairs.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"), (F.col("n") + F.col("n_shingles")).alias("size")).distinct()
         links = component.toDF("a", "b").unionByName(_links(pairs, first, texts, words, percent))
-        component = components(links).toDF("set_id", "component")
+        return components(links).toDF("set_id", "component"), some.select("signature", F.col("a").alias("set_id"))
+
+    none = members.select("set_id", F.col("set_id").alias("component")).where("false")
+    component, _ = compared(_with_component(members, none), none, 1)
+    still_open = _open_groups(members, component).select("set_id").distinct()
+    signed = texts.join(still_open, "set_id", "left_semi").mapInArrow(_sign_finely(words, percent), _FINELY_SIGNED)
+    members, taken = _needed(materialized(signed, "signed"), component).join(sizes, "set_id"), 1
+    while not (members := materialized(_open_groups(members, component), "members")).isEmpty():
+        component, done = compared(members, component, taken)
         # Whoever was compared with all others of a signature is done there.
-        members = members.drop("component").join(some.select("signature", F.col("a").alias("set_id")), ["signature", "set_id"], "left_anti")
+        members = members.drop("component").join(done, ["signature", "set_id"], "left_anti")
         taken *= 64
 
     smallest = first.join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import anchors, decontaminate, near_copies, neighbours, page_text, personal_data, repeated_passages, repeated_strings
+from tessera.llm import anchors, decontaminate, near_copies, neighbours, page_text, partenum, personal_data, repeated_passages, repeated_strings
 
 DOCS = "doc_id long, text string, window string, set_id string"
 
@@ -63,7 +63,29 @@ def test_sets_that_just_link_share_a_signature(percent):
         a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
         less = int(len(a) * (100 - percent) / 100)
         b = np.sort(rng.permutation(a)[: len(a) - less])
-        assert np.intersect1d(near_copies.signatures(a, percent)[0], near_copies.signatures(b, percent)[0]).size
+        if not less:
+            assert near_copies.set_id(a) == near_copies.set_id(b)
+        elif percent * len(a) <= 100 * len(b):
+            assert np.intersect1d(partenum.signatures(a, percent), partenum.signatures(b, percent)).size
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sets_that_just_link_share_a_fine_signature_that_neither_can_spare(percent):
+    """Whatever the order of signatures, here by their value, each set may leave out its last ones."""
+    rng = np.random.default_rng(3)
+
+    def needed(own):
+        signed, rooms = partenum.fine_signatures(own, percent)
+        kept = [np.sort(signed[rooms == r])[: np.count_nonzero(rooms == r) - (int(r) & 0xFFFFFFFF)] for r in np.unique(rooms)]
+        return np.concatenate(kept)
+
+    for size in [7, 10, 20, 40, 100, 300, 1000] * 20:
+        a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64)) * np.uint64(2)
+        changed = int(len(a) * (100 - percent) / (100 + percent))
+        b = np.sort(np.concatenate([rng.permutation(a)[changed:], rng.integers(0, 1 << 63, changed, dtype=np.uint64) * np.uint64(2) + np.uint64(1)]))
+        if changed:
+            assert np.intersect1d(needed(a), needed(b)).size
+            assert np.intersect1d(partenum.signatures(a, percent), partenum.signatures(b, percent)).size
 
 
 def test_sketch_never_overrates_a_difference():
