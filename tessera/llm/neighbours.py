@@ -185,7 +185,9 @@ def nearest(
         .select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     )
-    found = trees.join(asked, ["shard", "size"]).mapInArrow(_search(k, relax), _FOUND)
+    # Spark's estimate knows nothing of the copies of each block, one for every shard: without the hint it may gather
+    # them all on the driver for a broadcast.
+    found = trees.join(asked.hint("merge"), ["shard", "size"]).mapInArrow(_search(k, relax), _FOUND)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

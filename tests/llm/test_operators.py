@@ -174,6 +174,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert len(found) == 14 * 5
 
 
+def test_blocks_of_queries_are_never_broadcast(spark):
+    vectors = spark.range(300).selectExpr("id AS vec_id", "array(double(id), 1.0D) AS embedding")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+    assert len(found.collect()) == 6 * 5
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_main_text_leaves_out_the_template(spark):
     marked = "<nav>Menu</nav><article><h1>A &amp; B</h1><p>One\n two</p></article><footer>End</footer>"
     plain = [(k, "http://site.example/", f"<div><b>Our shop</b></div><p>Text {k}</p>") for k in range(1, 9)]
