@@ -22,6 +22,20 @@ def test_strip_removes_unicode_edges_and_blanks(spark):
     assert one(spark, ["\t C1 \n", " a b ", "   ", None], C.strip_text) == ["C1", "a b", None, None]
 
 
+def test_trimming_searches_only_cells_with_an_unusual_edge(spark):
+    values = ["C1", "C1\u3000", "\xa0C1", "~x\t", "\x7f", "é ", "!", " ", "", None]
+    every_edge = one(spark, values, lambda c: F.btrim(c, F.lit(C.WHITE_SPACE)))
+    assert one(spark, values, C.trimmed) == every_edge
+    assert one(spark, values, C.strip_text) == [v or None for v in every_edge]
+    assert "CASE WHEN" in str(C.trimmed(F.col("x")))
+
+
+def test_iso_dates_read_as_their_layout_does(spark):
+    values = ["0001-01-01", "9999-12-31", "2024-02-29", "2023-02-29", "2023-13-01", "2023-01-5T", "2023-1-05", "2023-01-05\n"]
+    by_layout = one(spark, values, lambda c: F.to_date(F.try_to_timestamp(C.trimmed(c), F.lit("yyyy-MM-dd"))))
+    assert one(spark, values, C.parse_date) == by_layout
+
+
 def test_blank_cells_become_null_but_text_is_kept(spark):
     assert one(spark, [" x ", "", " \t", None], C.blank_to_null) == [" x ", None, None, None]
 
