@@ -118,3 +118,18 @@ def test_repeated_rows_are_dealt_out_before_they_are_compared(spark):
     distinct = B.distinct_rows(rows, S.PAYMENTS)
     assert "Aggregate" not in _plan(distinct).split("Exchange", 1)[1]
     assert distinct.count() == 1
+
+
+def test_stored_rows_without_repeats_are_not_shuffled(spark, scratch, monkeypatch):
+    def stored(name, rows):
+        spark.createDataFrame(rows, S.raw_schema(S.PAYMENTS)).write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    once = [("P1", "O1", "2024-01-01", "Card", "Success", "0"), ("P1", "O1", "2024-01-01", "Card", None, "0"), (None,) * 6]
+    alone = B.distinct_stored_rows(stored("once", once), S.PAYMENTS)
+    assert "Exchange" not in _plan(alone) and {tuple(r) for r in alone.collect()} == set(once)
+    repeated = stored("repeated", once * 3 + [("P2", None, None, "Card", None, None), ("P2", None, None, None, "Card", None)])
+    for most in (B.MOST_REPEATED, 1):
+        monkeypatch.setattr(B, "MOST_REPEATED", most)
+        found = [tuple(r) for r in B.distinct_stored_rows(repeated, S.PAYMENTS).collect()]
+        assert len(found) == 5 and set(found) == {tuple(r) for r in repeated.collect()}
